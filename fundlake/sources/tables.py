@@ -62,7 +62,7 @@ def with_feed_lineage(df: DataFrame, row_col: str | None = "file_row") -> DataFr
         *[c for c in df.columns if c not in ("file_name", "file_row", "file_modified_at")],
         F.col("file_name").alias("source_file_name"),
         row.alias("source_file_row_number"),
-        F.md5(F.concat_ws("@", F.col("file_name"), F.col("file_modified_at").cast("string"))).alias(
+        F.md5(F.concat_ws("@", F.col("file_name"), F.unix_micros("file_modified_at").cast("string"))).alias(
             "file_content_key"
         ),
         F.col("file_modified_at").alias("file_last_modified_timestamp"),
