@@ -23,13 +23,21 @@ RATING_FIELDS = (
 )
 
 
+def _load_time(docs: DataFrame, load_ts):
+    if load_ts is not None:
+        return F.lit(str(load_ts)).cast("timestamp")
+    if "load_timestamp" in docs.columns:
+        return F.col("load_timestamp").cast("timestamp")
+    return F.col("file_modified_at")
+
+
 def flatten_market(docs: DataFrame, load_ts=None) -> DataFrame:
     """One row per element of ``indices``; the element's ``error`` text is dropped.
 
     An empty or null array gives no row. ``load_timestamp`` is the given load
     time, or the document's arrival time.
     """
-    load = F.col("file_modified_at") if load_ts is None else F.lit(load_ts).cast("timestamp")
+    load = _load_time(docs, load_ts)
     e = docs.select(
         "date",
         F.posexplode("indices").alias("element_position", "e"),
@@ -49,7 +57,7 @@ def flatten_market(docs: DataFrame, load_ts=None) -> DataFrame:
 
 def flatten_ratings(docs: DataFrame, load_ts=None) -> DataFrame:
     """One row per element of ``ratings``, repeating report date, vendor and lineage."""
-    load = F.col("file_modified_at") if load_ts is None else F.lit(load_ts).cast("timestamp")
+    load = _load_time(docs, load_ts)
     e = docs.select(
         "report_date",
         "vendor",
