@@ -71,7 +71,10 @@ def reference_sql(name: str, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS) -> str:
 
     all_deps(name)
     ctes = [f"{n} AS (\n{_read(n)[0]}\n)" for n in order if n != name]
-    sql = ("WITH " + ",\n".join(ctes) + "\n" if ctes else "") + _read(name)[0]
+    body = _read(name)[0]
+    if ctes and body.lstrip().upper().startswith("WITH"):
+        body = f"SELECT * FROM (\n{body}\n)"
+    sql = ("WITH " + ",\n".join(ctes) + "\n" if ctes else "") + body
     sql = _TITLE.sub(lambda m: _title_case_sql(m.group(1)), sql)
     sql = sql.replace("AS_OF", f"DATE '{as_of}'").replace("RUN_TS", f"TIMESTAMP '{run_ts}'")
     return sql

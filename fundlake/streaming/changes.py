@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from fundlake.functions import as_date
 from fundlake.operators import intermediate as I
@@ -19,6 +20,7 @@ from fundlake.operators import reports as R
 from fundlake.operators import staging as S
 from fundlake.operators import star as M
 from fundlake.operators.versions import current_rows
+from fundlake.sources import files
 
 
 def change_stream(table_stream: DataFrame) -> DataFrame:
@@ -84,11 +86,15 @@ class IncrementalRefresh:
     ``models`` is a ``FundModels`` giving the other models as built.
     """
 
-    def __init__(self, spark: SparkSession, models, state_dir: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, models, state_dir: str, raw_schema: StructType, buckets: int = 64):
         self.spark = spark
         self.m = models
         self.root = state_dir.rstrip("/")
         self.buckets = buckets
+        self.current_schema = StructType(list(raw_schema.fields) + [StructField("_bucket", IntegerType())])
+        self.fact_schema = StructType(
+            list(models.fct_transactions.schema.fields) + [StructField("_marker", BooleanType())]
+        )
 
     @property
     def current_dir(self):
@@ -116,20 +122,20 @@ class IncrementalRefresh:
     def _empty_fact(self) -> DataFrame:
         return self.m.fct_transactions.where(F.lit(False))
 
-    def initialize(self, raw_schema_source: DataFrame) -> None:
-        """Create empty state and daily totals with no transactions."""
-        empty = raw_schema_source.where(F.lit(False)).withColumn("_bucket", self._bucket())
-        empty.write.mode("errorifexists").partitionBy("_bucket").parquet(self.current_dir)
-        self._empty_fact().withColumn("_marker", F.lit(False)).write.mode("errorifexists").partitionBy(
-            "transaction_date"
-        ).parquet(self.fact_dir)
+    def initialize(self) -> None:
+        """Create the daily totals with no transactions; the state tables start empty."""
         daily = R.agg_daily_fund_performance(
             self.m.fct_daily_nav, self._empty_fact(), self.m.dim_funds, self.m.dim_dates, self.m.run_ts
         )
         daily.write.mode("errorifexists").partitionBy("date").parquet(self.daily_dir)
 
+    def _read(self, path: str, schema) -> DataFrame:
+        if not files.exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     def read_fact(self) -> DataFrame:
-        f = self.spark.read.parquet(self.fact_dir)
+        f = self._read(self.fact_dir, self.fact_schema)
         return f.where(~F.col("_marker")).drop("_marker").select(*self.m.fct_transactions.columns)
 
     def read_daily(self) -> DataFrame:
@@ -144,7 +150,7 @@ class IncrementalRefresh:
         touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
         if not touched:
             return
-        old = spark.read.parquet(self.current_dir).where(c("_bucket").isin(touched)).select(*raw_cols, "_bucket")
+        old = self._read(self.current_dir, self.current_schema).where(c("_bucket").isin(touched)).select(*raw_cols, "_bucket")
         merged = current_rows(old.unionByName(incoming), "transaction_id").checkpoint(eager=True)
         prev = old.select(c("transaction_id").alias("_id"), c("updated_at").alias("_u"), c("transaction_date").alias("_d"))
         changed = merged.join(
@@ -161,7 +167,7 @@ class IncrementalRefresh:
             return
         new_fact = self._fact_rows(changed.drop("_bucket"))
         kept = (
-            spark.read.parquet(self.fact_dir)
+            self._read(self.fact_dir, self.fact_schema)
             .where(c("transaction_date").isin(dates) & ~c("_marker"))
             .join(changed.select(c("transaction_id").alias("_cid")), c("transaction_id") == c("_cid"), "left_anti")
             .drop("_marker")
