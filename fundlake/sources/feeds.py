@@ -75,3 +75,43 @@ def flatten_ratings(docs: DataFrame, load_ts=None) -> DataFrame:
         "load_timestamp",
         (F.col("element_position") + 1).cast("bigint").alias("element_position"),
     )
+
+
+# Landing layouts of the JSON documents: market indices keyed by index name, ratings as an array.
+MARKET_JSON_SCHEMA = (
+    "date DATE, indices MAP<STRING, STRUCT<ticker: STRING, value: DECIMAL(18,4), change_percent: DECIMAL(6,2), "
+    "note: STRING, error: STRING>>"
+)
+RATINGS_JSON_SCHEMA = (
+    "report_date DATE, vendor STRING, ratings ARRAY<STRUCT<fund_code: STRING, fund_name: STRING, "
+    "overall_rating: INT, risk_score: DECIMAL(5,2), return_score: DECIMAL(5,2), expense_score: DECIMAL(5,2), "
+    "category_rank: INT, analyst_outlook: STRING>>"
+)
+
+
+def market_documents(raw: DataFrame) -> DataFrame:
+    """Market documents read with ``MARKET_JSON_SCHEMA`` in the array form that ``flatten_market`` takes."""
+    entries = F.transform(
+        F.map_entries("indices"),
+        lambda e: F.struct(
+            e["key"].alias("index_name"),
+            e["value"]["ticker"].alias("ticker"),
+            e["value"]["value"].alias("value"),
+            e["value"]["change_percent"].alias("change_percent"),
+            e["value"]["note"].alias("note"),
+            e["value"]["error"].alias("error"),
+        ),
+    )
+    return raw.select("date", entries.alias("indices"), *[c for c in raw.columns if c not in ("date", "indices")])
+
+
+def read_json_documents(spark, path: str, schema: str, stream: bool = False) -> DataFrame:
+    """Whole JSON documents (one per file, possibly indented) with their file name and arrival time."""
+    reader = (spark.readStream if stream else spark.read).schema(schema).option("multiLine", True)
+    reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+    df = reader.json(path)
+    return df.select(
+        "*",
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("file_modified_at"),
+    )
