@@ -117,33 +117,46 @@ def dim_fund_managers(stg_managers: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFra
     )
 
 
+def _investor_lookup(facts: DataFrame, dim_inv: DataFrame, conformed: bool):
+    """Attach ``investor_key`` to fact rows (alias ``t``) by ``investor_id``.
+
+    When the facts were built from the same staged investors as the dimension
+    (``conformed``), every row finds its investor, and the key is the same
+    hash of the id, so it is computed in place instead of shuffling the fact
+    against a dimension that grows with the data.
+    """
+    if conformed:
+        return facts, surrogate_key(F.col("t.investor_id")).alias("investor_key")
+    inv = dim_inv.select("investor_key", "investor_id").alias("inv")
+    return facts.join(inv, F.col("t.investor_id") == F.col("inv.investor_id"), "inner"), F.col("inv.investor_key")
+
+
 def fct_transactions(
     enriched: DataFrame,
     dim_inv: DataFrame,
     dim_fnd: DataFrame,
     dim_dt: DataFrame,
     run_ts=DEFAULT_RUN_TS,
+    investors_conformed: bool = False,
 ) -> DataFrame:
     """One row per enriched transaction that finds its investor, fund and date.
 
     Funds and dates are bounded dimensions and are broadcast by Spark's size
-    check; investors grow with the data and join by a shuffle (or a broadcast
-    when AQE measures them small).
+    check; investors grow with the data and join by a shuffle unless the
+    inputs are conformed (see ``_investor_lookup``).
     """
     t = enriched.alias("t")
-    inv = dim_inv.select("investor_key", "investor_id").alias("inv")
     fnd = dim_fnd.select("fund_key", "fund_id").alias("fnd")
     dt = dim_dt.select("date_key", "date").alias("dt")
-    j = (
-        t.join(fnd, F.col("t.fund_id") == F.col("fnd.fund_id"), "inner")
-        .join(dt, F.col("t.transaction_date") == F.col("dt.date"), "inner")
-        .join(inv, F.col("t.investor_id") == F.col("inv.investor_id"), "inner")
+    j = t.join(fnd, F.col("t.fund_id") == F.col("fnd.fund_id"), "inner").join(
+        dt, F.col("t.transaction_date") == F.col("dt.date"), "inner"
     )
+    j, investor_key = _investor_lookup(j, dim_inv, investors_conformed)
     return j.select(
         surrogate_key(F.col("t.transaction_id")).alias("transaction_key"),
         "t.transaction_id",
         "t.transaction_number",
-        "inv.investor_key",
+        investor_key,
         "fnd.fund_key",
         F.col("dt.date_key").alias("transaction_date_key"),
         "t.account_id",
@@ -195,35 +208,37 @@ def fct_daily_nav(daily_fund_nav: DataFrame, dim_fnd: DataFrame, dim_dt: DataFra
 
 
 def fct_account_balances(
-    account_daily: DataFrame, dim_inv: DataFrame, dim_dt: DataFrame, run_ts=DEFAULT_RUN_TS
+    account_daily: DataFrame,
+    dim_inv: DataFrame,
+    dim_dt: DataFrame,
+    run_ts=DEFAULT_RUN_TS,
+    investors_conformed: bool = False,
 ) -> DataFrame:
     """One row per account and day with investor and date keys and running totals."""
-    b = account_daily.alias("b")
-    inv = dim_inv.select("investor_key", "investor_id").alias("inv")
+    b = account_daily.alias("t")
     dt = dim_dt.select("date_key", "date").alias("dt")
-    j = b.join(dt, F.col("b.balance_date") == F.col("dt.date"), "inner").join(
-        inv, F.col("b.investor_id") == F.col("inv.investor_id"), "inner"
-    )
+    j = b.join(dt, F.col("t.balance_date") == F.col("dt.date"), "inner")
+    j, investor_key = _investor_lookup(j, dim_inv, investors_conformed)
     return j.select(
-        surrogate_key(F.col("b.account_id"), F.col("b.balance_date")).alias("account_balance_key"),
-        "inv.investor_key",
+        surrogate_key(F.col("t.account_id"), F.col("t.balance_date")).alias("account_balance_key"),
+        investor_key,
         F.col("dt.date_key").alias("balance_date_key"),
-        "b.account_id",
-        "b.account_number",
-        "b.account_type",
-        "b.currency",
-        "b.balance_date",
-        "b.opening_balance",
-        "b.closing_balance",
-        "b.daily_balance_change",
-        "b.daily_change_pct",
-        "b.net_deposits",
-        "b.net_withdrawals",
-        "b.net_flow",
-        "b.net_investment_gain",
-        "b.cumulative_deposits",
-        "b.cumulative_withdrawals",
-        "b.cumulative_investment_gain",
-        "b.total_return_pct",
+        "t.account_id",
+        "t.account_number",
+        "t.account_type",
+        "t.currency",
+        "t.balance_date",
+        "t.opening_balance",
+        "t.closing_balance",
+        "t.daily_balance_change",
+        "t.daily_change_pct",
+        "t.net_deposits",
+        "t.net_withdrawals",
+        "t.net_flow",
+        "t.net_investment_gain",
+        "t.cumulative_deposits",
+        "t.cumulative_withdrawals",
+        "t.cumulative_investment_gain",
+        "t.total_return_pct",
         as_timestamp_ntz(run_ts).alias("built_at"),
     )

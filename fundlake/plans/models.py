@@ -158,8 +158,15 @@ class FundModels:
 
     @cached_property
     def fct_transactions(self) -> DataFrame:
+        # Enriched transactions come from int_investor_accounts over stg_investors, the
+        # dimension's own source, so every investor lookup succeeds.
         return M.fct_transactions(
-            self.int_transaction_enriched, self.dim_investors, self.dim_funds, self.dim_dates, self.run_ts
+            self.int_transaction_enriched,
+            self.dim_investors,
+            self.dim_funds,
+            self.dim_dates,
+            self.run_ts,
+            investors_conformed=True,
         )
 
     @cached_property
@@ -168,7 +175,9 @@ class FundModels:
 
     @cached_property
     def fct_account_balances(self) -> DataFrame:
-        return M.fct_account_balances(self.int_account_daily_balances, self.dim_investors, self.dim_dates, self.run_ts)
+        return M.fct_account_balances(
+            self.int_account_daily_balances, self.dim_investors, self.dim_dates, self.run_ts, investors_conformed=True
+        )
 
     # Reports ------------------------------------------------------------------
     @cached_property

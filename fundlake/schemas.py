@@ -67,3 +67,14 @@ RATINGS_DOCUMENT_SCHEMA = (
 
 def struct(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
+
+
+# The landed tables as stored: extract logs carry their extract date, feed tables the file they came in.
+FEED_RECORD_COLUMNS = "file_name STRING, file_row BIGINT, file_modified_at TIMESTAMP"
+LANDED_SCHEMAS = {
+    **{t: f"{ddl}, extract_date DATE" for t, ddl in EXTRACT_SCHEMAS.items()},
+    "nav_data": f"{NAV_CSV_SCHEMA}, {FEED_RECORD_COLUMNS}",
+    "fund_metadata": f"{METADATA_CSV_SCHEMA}, {FEED_RECORD_COLUMNS}",
+    "market_feed": f"{MARKET_DOCUMENT_SCHEMA}, file_name STRING, file_modified_at TIMESTAMP",
+    "ratings_feed": f"{RATINGS_DOCUMENT_SCHEMA}, file_name STRING, file_modified_at TIMESTAMP",
+}

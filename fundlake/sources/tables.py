@@ -40,8 +40,15 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One landed table; filters and projections applied later reach the Parquet scan."""
-    return spark.read.parquet(table_path(source_dir, name))
+    """One landed table read with its fixed schema (nothing is inferred).
+
+    Filters and projections applied later reach the Parquet scan.
+    """
+    from fundlake.schemas import LANDED_SCHEMAS
+
+    schema = LANDED_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(source_dir, name))
 
 
 def with_extract_load_time(df: DataFrame) -> DataFrame:

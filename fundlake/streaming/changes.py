@@ -192,7 +192,7 @@ class IncrementalRefresh:
         m = self.m
         stg = S.stg_transactions(raw_current.withColumn("load_timestamp", F.col("extract_date").cast("timestamp_ntz")))
         enriched = I.int_transaction_enriched(stg, m.int_investor_accounts, m.int_fund_manager_assignments, m.run_ts)
-        return M.fct_transactions(enriched, m.dim_investors, m.dim_funds, m.dim_dates, m.run_ts)
+        return M.fct_transactions(enriched, m.dim_investors, m.dim_funds, m.dim_dates, m.run_ts, investors_conformed=True)
 
     def _markers(self, dates) -> DataFrame:
         template = self._empty_fact()

@@ -184,3 +184,14 @@ def test_daily_performance_with_only_failed_trades(spark):
     fnd = spark.createDataFrame([("fk", 1, "MF1", "A", "Equity", "m")], "fund_key string, fund_id bigint, fund_code string, fund_name string, fund_category string, manager_name string")
     r = R.agg_daily_fund_performance(nav, f, fnd, dates, RUN).collect()[0]
     assert (r.transaction_count, r.total_buy_amount, r.performance_direction, r.vs_benchmark) == (0, D("0"), "Flat", "In-line")
+
+
+def test_conformed_investor_lookup_equals_the_join(spark, sf001):
+    from fundlake.plans.models import FundModels
+    from tests.compare import rows_of_spark
+
+    m = FundModels(spark, sf001)
+    joined = M.fct_transactions(m.int_transaction_enriched, m.dim_investors, m.dim_funds, m.dim_dates, RUN)
+    assert rows_of_spark(joined) == rows_of_spark(m.fct_transactions)
+    joined_b = M.fct_account_balances(m.int_account_daily_balances, m.dim_investors, m.dim_dates, RUN)
+    assert rows_of_spark(joined_b) == rows_of_spark(m.fct_account_balances)
