@@ -456,3 +456,67 @@ def holdings_from_transactions(stg_transactions: DataFrame) -> DataFrame:
         F.when(c("_units") != 0, c("_cost").cast("double") / c("_units").cast("double")).alias("average_cost_per_unit"),
         "last_transaction_date",
     )
+
+
+def rebalance_activity(transactions: DataFrame, dim_inv: DataFrame) -> DataFrame:
+    """How often each investor rebalances: days with completed buys and sells across two or more funds.
+
+    A rebalance day of an investor has at least one completed BUY, at least one
+    completed SELL and at least two distinct funds among them. Per investor
+    with any rebalance day: the number of such days, the first and last, the
+    mean days between consecutive ones (null with one day) and the mean number
+    of trades on a rebalance day. Both steps are plain grouped aggregates, so
+    heavy traders are combined map-side.
+    """
+    c = F.col
+    t = transactions.where((c("transaction_status") == COMPLETED) & c("transaction_type").isin("BUY", "SELL"))
+    daily = t.groupBy("investor_key", "transaction_date").agg(
+        F.count_if(c("transaction_type") == "BUY").alias("_buys"),
+        F.count_if(c("transaction_type") == "SELL").alias("_sells"),
+        F.countDistinct("fund_key").alias("_funds"),
+        F.count(F.lit(1)).alias("_trades"),
+    )
+    days = daily.where((c("_buys") > 0) & (c("_sells") > 0) & (c("_funds") >= 2))
+    per = days.groupBy("investor_key").agg(
+        F.count(F.lit(1)).alias("rebalance_days"),
+        F.min("transaction_date").alias("first_rebalance_date"),
+        F.max("transaction_date").alias("last_rebalance_date"),
+        F.avg("_trades").alias("avg_trades_per_rebalance"),
+    )
+    gap = F.when(
+        c("rebalance_days") > 1,
+        F.datediff("last_rebalance_date", "first_rebalance_date").cast("double") / (c("rebalance_days") - 1),
+    )
+    inv = dim_inv.select(c("investor_key").alias("_k"), "investor_id", "investor_name", "customer_segment")
+    return per.join(inv, c("investor_key") == c("_k"), "inner").select(
+        "investor_id",
+        "investor_name",
+        "customer_segment",
+        "rebalance_days",
+        "first_rebalance_date",
+        "last_rebalance_date",
+        gap.alias("avg_days_between_rebalances"),
+        "avg_trades_per_rebalance",
+    )
+
+
+def transaction_size_profile(transactions: DataFrame) -> DataFrame:
+    """Size of completed transactions per month, type and channel: count, mean, spread and extremes.
+
+    Counts, sums and moments only, so every group aggregates map-side and no
+    group's values are collected in one place.
+    """
+    c = F.col
+    amount = c("amount").cast("double")
+    return (
+        transactions.where(c("transaction_status") == COMPLETED)
+        .groupBy(F.trunc("transaction_date", "month").alias("month"), "transaction_type", "channel")
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.sum("amount").alias("total_amount"),
+            F.avg(amount).alias("avg_amount"),
+            F.stddev_samp(amount).alias("stddev_amount"),
+            F.min("amount").alias("min_amount"),
+            F.max("amount").alias("max_amount"),
+        )
+    )

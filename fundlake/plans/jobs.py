@@ -394,3 +394,12 @@ def nightly_build(spark: SparkSession, source_dir: str) -> DataFrame:
     from fundlake.plans.nightly import run_nightly_build
 
     return run_nightly_build(spark, source_dir, work_dir(spark, "nightly_build"))
+
+
+def rebalance_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = FundModels(spark, source_dir)
+    return A.rebalance_activity(m.fct_transactions, m.dim_investors)
+
+
+def transaction_size_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.transaction_size_profile(FundModels(spark, source_dir).fct_transactions)
