@@ -83,7 +83,10 @@ class IncrementalRefresh:
     batch changes nothing. A rebuilt fact date keeps one marker row so that a
     date whose transactions all left is still replaced.
 
-    ``models`` is a ``FundModels`` giving the other models as built.
+    ``models`` is a ``FundModels`` giving the other models as built. The
+    lookups a batch needs (investor accounts, fund assignments, the fund and
+    date dimensions and the NAV fact) are materialized once, on first use,
+    instead of being recomputed from the sources for every batch.
     """
 
     def __init__(self, spark: SparkSession, models, state_dir: str, raw_schema: StructType, buckets: int = 64):
@@ -95,6 +98,12 @@ class IncrementalRefresh:
         self.fact_schema = StructType(
             list(models.fct_transactions.schema.fields) + [StructField("_marker", BooleanType())]
         )
+        self._lookups: dict[str, DataFrame] = {}
+
+    def _lookup(self, name: str) -> DataFrame:
+        if name not in self._lookups:
+            self._lookups[name] = getattr(self.m, name).checkpoint(eager=True)
+        return self._lookups[name]
 
     @property
     def current_dir(self):
@@ -112,8 +121,10 @@ class IncrementalRefresh:
         return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
 
     def _write(self, df: DataFrame, path: str, partition: str):
+        # One file per partition value; AQE still splits a skewed value across tasks.
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", partition)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition)
             .parquet(path)
@@ -127,7 +138,7 @@ class IncrementalRefresh:
         daily = R.agg_daily_fund_performance(
             self.m.fct_daily_nav, self._empty_fact(), self.m.dim_funds, self.m.dim_dates, self.m.run_ts
         )
-        daily.write.mode("errorifexists").partitionBy("date").parquet(self.daily_dir)
+        daily.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(self.daily_dir)
 
     def _read(self, path: str, schema) -> DataFrame:
         if not files.exists(self.spark, path):
@@ -182,17 +193,21 @@ class IncrementalRefresh:
         )
         self._write(rebuilt, self.fact_dir, "transaction_date")
         fact_days = self.read_fact().where(c("transaction_date").isin(dates))
-        nav_days = self.m.fct_daily_nav.where(c("nav_date").isin(dates))
+        nav_days = self._lookup("fct_daily_nav").where(c("nav_date").isin(dates))
         daily = R.agg_daily_fund_performance(
-            nav_days, fact_days, self.m.dim_funds, self.m.dim_dates, self.m.run_ts
+            nav_days, fact_days, self._lookup("dim_funds"), self._lookup("dim_dates"), self.m.run_ts
         ).checkpoint(eager=True)
         self._write(daily, self.daily_dir, "date")
 
     def _fact_rows(self, raw_current: DataFrame) -> DataFrame:
         m = self.m
         stg = S.stg_transactions(raw_current.withColumn("load_timestamp", F.col("extract_date").cast("timestamp_ntz")))
-        enriched = I.int_transaction_enriched(stg, m.int_investor_accounts, m.int_fund_manager_assignments, m.run_ts)
-        return M.fct_transactions(enriched, m.dim_investors, m.dim_funds, m.dim_dates, m.run_ts, investors_conformed=True)
+        enriched = I.int_transaction_enriched(
+            stg, self._lookup("int_investor_accounts"), self._lookup("int_fund_manager_assignments"), m.run_ts
+        )
+        return M.fct_transactions(
+            enriched, m.dim_investors, self._lookup("dim_funds"), self._lookup("dim_dates"), m.run_ts, investors_conformed=True
+        )
 
     def _markers(self, dates) -> DataFrame:
         template = self._empty_fact()
