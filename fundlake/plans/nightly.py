@@ -24,12 +24,14 @@ def run_nightly_build(
     as_of=DEFAULT_AS_OF,
     run_ts=DEFAULT_RUN_TS,
     stop_on_test_failure: bool = False,
+    register_tables: bool = True,
 ) -> DataFrame:
     """Write the test outcomes and all models under ``warehouse_dir/<schema>/<model>``.
 
     Returns one log row per step: step number, schema, name, rows written,
     seconds and status. Failing source tests are recorded; they stop the build
-    only with ``stop_on_test_failure``.
+    only with ``stop_on_test_failure``. With ``register_tables`` each model is
+    also a catalog table ``<schema>.<model>`` over the written files.
     """
     from fundlake.plans.jobs import _landed
 
@@ -50,7 +52,7 @@ def run_nightly_build(
             t = time.time()
             path = f"{base}/{schema}/{name}"
             getattr(models, name).write.mode("overwrite").parquet(path)
-            written = spark.read.parquet(path)
+            written = _register(spark, base, schema, name, path) if register_tables else spark.read.parquet(path)
             # Later models read the written table (cached_property slot).
             models.__dict__[name] = written
             log.append((step, schema, name, written.count(), time.time() - t, "built"))
@@ -58,4 +60,12 @@ def run_nightly_build(
     return spark.createDataFrame(log, _LOG_SCHEMA)
 
 
+def _register(spark: SparkSession, base: str, schema: str, name: str, path: str) -> DataFrame:
+    """Point the catalog table ``schema.name`` at the files just written (an external table)."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{base}/{schema}'")
+    spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
+    spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
+    return spark.table(f"{schema}.{name}")
+
+
 _LOG_SCHEMA = "step int, schema_name string, model string, row_count bigint, seconds double, status string"

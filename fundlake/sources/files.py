@@ -51,3 +51,15 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def landing_files(spark: SparkSession, root: str, path_regex: str = ".*"):
+    """The files under ``root`` as a DataFrame of path, modification time and length.
+
+    Listed by Spark's binaryFile source with the content column pruned, so the
+    bytes are not read; ``path_regex`` is matched against the whole path.
+    """
+    from pyspark.sql import functions as F
+
+    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return df.select("path", "modificationTime", "length").where(F.col("path").rlike(path_regex))

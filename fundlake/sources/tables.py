@@ -76,3 +76,12 @@ def with_feed_lineage(df: DataFrame, row_col: str | None = "file_row") -> DataFr
         F.col("file_modified_at").cast("timestamp_ntz").alias("load_timestamp"),
         F.lit("PIPE").alias("load_source"),
     )
+
+
+def register_landing_views(spark: SparkSession, source_dir: str, prefix: str = "vw_") -> list[str]:
+    """Publish the eleven landed tables unchanged as temporary views ``vw_<table>``."""
+    names = []
+    for t in ALL_TABLES:
+        read_table(spark, source_dir, t).createOrReplaceTempView(f"{prefix}{t}")
+        names.append(f"{prefix}{t}")
+    return names

@@ -172,3 +172,20 @@ def test_incremental_refresh_equals_full_rebuild(spark, odd):
     last = spark.read.parquet(f"{d}/landing").where(F.col("extract_month") == "2026-01").drop("extract_month")
     refresh.apply(last.withColumn("change_type", F.lit("INSERT")))
     assert rows_of_spark(refresh.read_daily()) == rows_of_spark(models.agg_daily_fund_performance)
+
+
+def test_landing_listing_views_and_nightly_tables(spark, sf001):
+    from fundlake.plans.nightly import run_nightly_build
+    from fundlake.sources.files import landing_files
+    from fundlake.sources.tables import register_landing_views
+
+    d = fresh()
+    P.export_metadata_feed(spark, FundModels(spark, sf001).stg_fund_metadata, f"{d}/landing").collect()
+    listed = landing_files(spark, f"{d}/landing", r".*/fund-metadata/fund_attributes\.csv$").collect()
+    assert len(listed) == 1 and listed[0].length > 0
+    views = register_landing_views(spark, sf001)
+    assert len(views) == 11 and spark.table("vw_funds").count() == read_table(spark, sf001, "funds").count()
+    log = run_nightly_build(spark, sf001, f"{d}/warehouse").collect()
+    assert len(log) == 30 and log[0].model == "quality_report"
+    assert spark.table("analytics.agg_portfolio_composition").count() == FundModels(spark, sf001).agg_portfolio_composition.count()
+    assert spark.table("staging.stg_investors").count() == FundModels(spark, sf001).stg_investors.count()
