@@ -131,34 +131,55 @@ def _investor_lookup(facts: DataFrame, dim_inv: DataFrame, conformed: bool):
     return facts.join(inv, F.col("t.investor_id") == F.col("inv.investor_id"), "inner"), F.col("inv.investor_key")
 
 
+def _fund_lookup(facts: DataFrame, dim_fnd: DataFrame, conformed: bool, alias: str):
+    """Attach ``fund_key`` by ``fund_id``; in place when the facts come from the dimension's own source."""
+    if conformed:
+        return facts, surrogate_key(F.col(f"{alias}.fund_id")).alias("fund_key")
+    fnd = dim_fnd.select("fund_key", "fund_id").alias("fnd")
+    return facts.join(fnd, F.col(f"{alias}.fund_id") == F.col("fnd.fund_id"), "inner"), F.col("fnd.fund_key")
+
+
+def _date_lookup(facts: DataFrame, dim_dt: DataFrame, date_col: str, conformed: bool, calendar=(CALENDAR_START, CALENDAR_END)):
+    """Keep facts dated inside the calendar and attach the date key.
+
+    The calendar holds every day from its start up to, not including, its
+    end, so for conformed facts the inner join is a range filter and the key
+    the hash of the date: no join and no shuffle of the fact.
+    """
+    d = F.col(date_col)
+    if conformed:
+        inside = (d >= as_date(calendar[0])) & (d < as_date(calendar[1]))
+        return facts.where(inside), surrogate_key(d).alias("date_key")
+    dt = dim_dt.select("date_key", "date").alias("dt")
+    return facts.join(dt, d == F.col("dt.date"), "inner"), F.col("dt.date_key")
+
+
 def fct_transactions(
     enriched: DataFrame,
     dim_inv: DataFrame,
     dim_fnd: DataFrame,
     dim_dt: DataFrame,
     run_ts=DEFAULT_RUN_TS,
-    investors_conformed: bool = False,
+    conformed: bool = False,
 ) -> DataFrame:
     """One row per enriched transaction that finds its investor, fund and date.
 
     Funds and dates are bounded dimensions and are broadcast by Spark's size
-    check; investors grow with the data and join by a shuffle unless the
-    inputs are conformed (see ``_investor_lookup``).
+    check; investors grow with the data and join by a shuffle. With
+    ``conformed`` inputs (enriched rows built from the dimensions' own
+    sources) all three lookups are computed in place instead.
     """
     t = enriched.alias("t")
-    fnd = dim_fnd.select("fund_key", "fund_id").alias("fnd")
-    dt = dim_dt.select("date_key", "date").alias("dt")
-    j = t.join(fnd, F.col("t.fund_id") == F.col("fnd.fund_id"), "inner").join(
-        dt, F.col("t.transaction_date") == F.col("dt.date"), "inner"
-    )
-    j, investor_key = _investor_lookup(j, dim_inv, investors_conformed)
+    j, fund_key = _fund_lookup(t, dim_fnd, conformed, "t")
+    j, date_key = _date_lookup(j, dim_dt, "t.transaction_date", conformed)
+    j, investor_key = _investor_lookup(j, dim_inv, conformed)
     return j.select(
         surrogate_key(F.col("t.transaction_id")).alias("transaction_key"),
         "t.transaction_id",
         "t.transaction_number",
         investor_key,
-        "fnd.fund_key",
-        F.col("dt.date_key").alias("transaction_date_key"),
+        fund_key,
+        date_key.alias("transaction_date_key"),
         "t.account_id",
         "t.account_number",
         "t.account_type",
@@ -182,18 +203,17 @@ def fct_transactions(
     )
 
 
-def fct_daily_nav(daily_fund_nav: DataFrame, dim_fnd: DataFrame, dim_dt: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+def fct_daily_nav(
+    daily_fund_nav: DataFrame, dim_fnd: DataFrame, dim_dt: DataFrame, run_ts=DEFAULT_RUN_TS, conformed: bool = False
+) -> DataFrame:
     """One row per fund and NAV day with fund and date keys; no natural fund id is kept."""
     n = daily_fund_nav.alias("n")
-    fnd = dim_fnd.select("fund_key", "fund_id").alias("fnd")
-    dt = dim_dt.select("date_key", "date").alias("dt")
-    j = n.join(fnd, F.col("n.fund_id") == F.col("fnd.fund_id"), "inner").join(
-        dt, F.col("n.nav_date") == F.col("dt.date"), "inner"
-    )
+    j, fund_key = _fund_lookup(n, dim_fnd, conformed, "n")
+    j, date_key = _date_lookup(j, dim_dt, "n.nav_date", conformed)
     return j.select(
         surrogate_key(F.col("n.fund_id"), F.col("n.nav_date")).alias("daily_nav_key"),
-        "fnd.fund_key",
-        F.col("dt.date_key").alias("nav_date_key"),
+        fund_key,
+        date_key.alias("nav_date_key"),
         "n.nav_date",
         "n.nav",
         "n.nav_change_pct",
@@ -212,17 +232,16 @@ def fct_account_balances(
     dim_inv: DataFrame,
     dim_dt: DataFrame,
     run_ts=DEFAULT_RUN_TS,
-    investors_conformed: bool = False,
+    conformed: bool = False,
 ) -> DataFrame:
     """One row per account and day with investor and date keys and running totals."""
     b = account_daily.alias("t")
-    dt = dim_dt.select("date_key", "date").alias("dt")
-    j = b.join(dt, F.col("t.balance_date") == F.col("dt.date"), "inner")
-    j, investor_key = _investor_lookup(j, dim_inv, investors_conformed)
+    j, date_key = _date_lookup(b, dim_dt, "t.balance_date", conformed)
+    j, investor_key = _investor_lookup(j, dim_inv, conformed)
     return j.select(
         surrogate_key(F.col("t.account_id"), F.col("t.balance_date")).alias("account_balance_key"),
         investor_key,
-        F.col("dt.date_key").alias("balance_date_key"),
+        date_key.alias("balance_date_key"),
         "t.account_id",
         "t.account_number",
         "t.account_type",

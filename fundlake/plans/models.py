@@ -158,25 +158,26 @@ class FundModels:
 
     @cached_property
     def fct_transactions(self) -> DataFrame:
-        # Enriched transactions come from int_investor_accounts over stg_investors, the
-        # dimension's own source, so every investor lookup succeeds.
+        # Enriched transactions come from int_investor_accounts over stg_investors and from
+        # int_fund_manager_assignments, the dimensions' own sources, and the calendar is a
+        # contiguous range, so every lookup is computed in place.
         return M.fct_transactions(
             self.int_transaction_enriched,
             self.dim_investors,
             self.dim_funds,
             self.dim_dates,
             self.run_ts,
-            investors_conformed=True,
+            conformed=True,
         )
 
     @cached_property
     def fct_daily_nav(self) -> DataFrame:
-        return M.fct_daily_nav(self.int_daily_fund_nav, self.dim_funds, self.dim_dates, self.run_ts)
+        return M.fct_daily_nav(self.int_daily_fund_nav, self.dim_funds, self.dim_dates, self.run_ts, conformed=True)
 
     @cached_property
     def fct_account_balances(self) -> DataFrame:
         return M.fct_account_balances(
-            self.int_account_daily_balances, self.dim_investors, self.dim_dates, self.run_ts, investors_conformed=True
+            self.int_account_daily_balances, self.dim_investors, self.dim_dates, self.run_ts, conformed=True
         )
 
     # Reports ------------------------------------------------------------------

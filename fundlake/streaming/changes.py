@@ -206,7 +206,7 @@ class IncrementalRefresh:
             stg, self._lookup("int_investor_accounts"), self._lookup("int_fund_manager_assignments"), m.run_ts
         )
         return M.fct_transactions(
-            enriched, m.dim_investors, self._lookup("dim_funds"), self._lookup("dim_dates"), m.run_ts, investors_conformed=True
+            enriched, m.dim_investors, self._lookup("dim_funds"), self._lookup("dim_dates"), m.run_ts, conformed=True
         )
 
     def _markers(self, dates) -> DataFrame:

@@ -186,7 +186,7 @@ def test_daily_performance_with_only_failed_trades(spark):
     assert (r.transaction_count, r.total_buy_amount, r.performance_direction, r.vs_benchmark) == (0, D("0"), "Flat", "In-line")
 
 
-def test_conformed_investor_lookup_equals_the_join(spark, sf001):
+def test_conformed_lookups_equal_the_joins(spark, sf001):
     from fundlake.plans.models import FundModels
     from tests.compare import rows_of_spark
 
@@ -195,3 +195,5 @@ def test_conformed_investor_lookup_equals_the_join(spark, sf001):
     assert rows_of_spark(joined) == rows_of_spark(m.fct_transactions)
     joined_b = M.fct_account_balances(m.int_account_daily_balances, m.dim_investors, m.dim_dates, RUN)
     assert rows_of_spark(joined_b) == rows_of_spark(m.fct_account_balances)
+    joined_n = M.fct_daily_nav(m.int_daily_fund_nav, m.dim_funds, m.dim_dates, RUN)
+    assert rows_of_spark(joined_n) == rows_of_spark(m.fct_daily_nav)
