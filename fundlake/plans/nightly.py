@@ -51,7 +51,8 @@ def run_nightly_build(
         for name in names:
             t = time.time()
             path = f"{base}/{schema}/{name}"
-            getattr(models, name).write.mode("overwrite").parquet(path)
+            # Rebalanced to the advisory partition size, so each table gets right-sized files.
+            getattr(models, name).hint("rebalance").write.mode("overwrite").parquet(path)
             written = _register(spark, base, schema, name, path) if register_tables else spark.read.parquet(path)
             # Later models read the written table (cached_property slot).
             models.__dict__[name] = written

@@ -9,12 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
-# handling, and ANSI arithmetic.
+# handling, and ANSI arithmetic. Scan splits and post-shuffle partitions aim at
+# 256 MB, so the partition count follows the data size: set
+# spark.sql.shuffle.partitions high on a cluster and AQE coalesces it down.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
 }
