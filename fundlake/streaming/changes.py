@@ -225,3 +225,27 @@ class IncrementalRefresh:
             self.apply(batch, batch_id)
 
         return changes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+
+
+CHANGE_TABLES = ("fund_transactions", "fund_holdings", "account_balances")
+
+
+def change_stream_writers(
+    spark: SparkSession, raw_root: str, sink_root: str, checkpoint_root: str, consumer: str, tables=CHANGE_TABLES
+) -> dict:
+    """One change-stream writer per raw table for one consumer, each with its own checkpoint.
+
+    Raw tables are Parquet folders ``<raw_root>/<table>``; changes land in
+    ``<sink_root>/<consumer>/<table>``. Start each with a trigger of choice.
+    """
+    from fundlake.schemas import LANDED_SCHEMAS, struct
+
+    writers = {}
+    for t in tables:
+        stream = spark.readStream.schema(struct(LANDED_SCHEMAS[t])).option("recursiveFileLookup", "true").parquet(
+            f"{raw_root.rstrip('/')}/{t}"
+        )
+        writers[t] = stream_changes_to(
+            stream, f"{sink_root.rstrip('/')}/{consumer}/{t}", f"{checkpoint_root.rstrip('/')}/{consumer}/{t}"
+        )
+    return writers

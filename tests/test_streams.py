@@ -189,3 +189,29 @@ def test_landing_listing_views_and_nightly_tables(spark, sf001):
     assert len(log) == 30 and log[0].model == "quality_report"
     assert spark.table("analytics.agg_portfolio_composition").count() == FundModels(spark, sf001).agg_portfolio_composition.count()
     assert spark.table("staging.stg_investors").count() == FundModels(spark, sf001).stg_investors.count()
+
+
+def test_change_streams_for_three_tables(spark, sf001):
+    d = fresh()
+    for t in CH.CHANGE_TABLES:
+        read_table(spark, sf001, t).write.parquet(f"{d}/raw/{t}")
+    for w in CH.change_stream_writers(spark, f"{d}/raw", f"{d}/changes", f"{d}/ck", "reporting").values():
+        IN.run_available_now(w)
+    for t in CH.CHANGE_TABLES:
+        got = spark.read.parquet(f"{d}/changes/reporting/{t}")
+        src = read_table(spark, sf001, t)
+        assert rows_of_spark(got.select(*src.columns)) == rows_of_spark(src)
+        assert {r[0] for r in got.select("change_type").distinct().collect()} == {"INSERT"}
+
+
+def test_extract_all_seven_tables(spark, sf001):
+    from fundlake.sources.tables import EXTRACT_KEYS
+
+    d = fresh()
+    sources = {t: (read_table(spark, sf001, t), k) for t, k in EXTRACT_KEYS.items()}
+    counts = X.run_extract(spark, sources, d, "2026-03-01", "2026-03-01 00:00:00")
+    assert set(counts) == set(EXTRACT_KEYS) and all(n > 0 for n in counts.values())
+    for t, (src, k) in sources.items():
+        log = spark.read.parquet(f"{d}/{t}")
+        assert log.count() == src.select(k).distinct().count()
+    assert X.run_extract(spark, sources, d, "2026-03-02", "2026-03-01 00:00:00") == {t: 0 for t in EXTRACT_KEYS}
