@@ -33,11 +33,20 @@ class FundModels:
     so a build is reproducible.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        as_of=DEFAULT_AS_OF,
+        run_ts=DEFAULT_RUN_TS,
+        current_tables: dict[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
         self.run_ts = run_ts
+        # Current rows maintained elsewhere (for example by CurrentRowsStore), used instead of collapsing logs.
+        self.current_tables = dict(current_tables or {})
 
     # Landed inputs ---------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
@@ -45,6 +54,8 @@ class FundModels:
 
     def current(self, name: str) -> DataFrame:
         """Current rows of an extract table (latest ``updated_at`` per key), with load time."""
+        if name in self.current_tables:
+            return with_extract_load_time(self.current_tables[name])
         return with_extract_load_time(current_rows(self.raw(name), EXTRACT_KEYS[name]))
 
     @cached_property

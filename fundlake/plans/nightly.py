@@ -25,6 +25,7 @@ def run_nightly_build(
     run_ts=DEFAULT_RUN_TS,
     stop_on_test_failure: bool = False,
     register_tables: bool = True,
+    current_tables: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Write the test outcomes and all models under ``warehouse_dir/<schema>/<model>``.
 
@@ -32,6 +33,8 @@ def run_nightly_build(
     seconds and status. Failing source tests are recorded; they stop the build
     only with ``stop_on_test_failure``. With ``register_tables`` each model is
     also a catalog table ``<schema>.<model>`` over the written files.
+    ``current_tables`` gives current rows maintained by ``CurrentRowsStore``s,
+    which spares the build the collapse of those extract logs.
     """
     from fundlake.plans.jobs import _landed
 
@@ -45,7 +48,7 @@ def run_nightly_build(
     log.append((0, "audit", "quality_report", tests.count(), time.time() - t0, "fail" if failed else "pass"))
     if failed and stop_on_test_failure:
         return spark.createDataFrame(log, _LOG_SCHEMA)
-    models = FundModels(spark, source_dir, as_of, run_ts)
+    models = FundModels(spark, source_dir, as_of, run_ts, current_tables)
     step = 1
     for schema, names in MODEL_LAYERS.items():
         for name in names:

@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from fundlake.functions import as_date
 from fundlake.operators import intermediate as I
@@ -21,6 +21,7 @@ from fundlake.operators import staging as S
 from fundlake.operators import star as M
 from fundlake.operators.versions import current_rows
 from fundlake.sources import files
+from fundlake.streaming.current import CurrentRowsStore
 
 
 def change_stream(table_stream: DataFrame) -> DataFrame:
@@ -70,8 +71,9 @@ class IncrementalRefresh:
 
     State, all Parquet under ``state_dir``:
 
-    - ``current``: the current raw version of every transaction, partitioned by
-      a hash bucket of the id, so a batch rewrites only the buckets it touches;
+    - ``current``: the current raw version of every transaction, a
+      ``CurrentRowsStore`` bucketed by id, so a batch rewrites only the
+      buckets it touches;
     - ``fact``: the transaction fact, partitioned by transaction date;
     - ``daily``: the daily fund totals, partitioned by date.
 
@@ -93,8 +95,7 @@ class IncrementalRefresh:
         self.spark = spark
         self.m = models
         self.root = state_dir.rstrip("/")
-        self.buckets = buckets
-        self.current_schema = StructType(list(raw_schema.fields) + [StructField("_bucket", IntegerType())])
+        self.current = CurrentRowsStore(spark, f"{self.root}/current", "transaction_id", raw_schema, buckets)
         self.fact_schema = StructType(
             list(models.fct_transactions.schema.fields) + [StructField("_marker", BooleanType())]
         )
@@ -105,10 +106,6 @@ class IncrementalRefresh:
             self._lookups[name] = getattr(self.m, name).checkpoint(eager=True)
         return self._lookups[name]
 
-    @property
-    def current_dir(self):
-        return f"{self.root}/current"
-
     @property
     def fact_dir(self):
         return f"{self.root}/fact"
@@ -117,9 +114,6 @@ class IncrementalRefresh:
     def daily_dir(self):
         return f"{self.root}/daily"
 
-    def _bucket(self, col="transaction_id"):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
-
     def _write(self, df: DataFrame, path: str, partition: str):
         # One file per partition value; AQE still splits a skewed value across tasks.
         (
@@ -154,29 +148,17 @@ class IncrementalRefresh:
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Fold one batch of raw transaction rows into the state, fact and totals."""
-        spark = self.spark
         c = F.col
-        raw_cols = [x for x in batch.columns if x != "change_type"]
-        incoming = current_rows(batch.select(*raw_cols), "transaction_id").withColumn("_bucket", self._bucket())
-        touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        old = self._read(self.current_dir, self.current_schema).where(c("_bucket").isin(touched)).select(*raw_cols, "_bucket")
-        merged = current_rows(old.unionByName(incoming), "transaction_id").checkpoint(eager=True)
-        prev = old.select(c("transaction_id").alias("_id"), c("updated_at").alias("_u"), c("transaction_date").alias("_d"))
-        changed = merged.join(
-            prev, (c("transaction_id") == c("_id")) & c("updated_at").eqNullSafe(c("_u")), "left_anti"
-        ).checkpoint(eager=True)
-        old_dates = prev.join(changed.select(c("transaction_id").alias("_cid")), c("_id") == c("_cid"), "left_semi")
+        raw = batch.select(*[x for x in batch.columns if x != "change_type"])
+        changed, previous = self.current.apply(raw)
         dates = [
             r[0]
-            for r in changed.select("transaction_date").union(old_dates.select("_d")).distinct().collect()
+            for r in changed.select("transaction_date").union(previous.select("transaction_date")).distinct().collect()
             if r[0] is not None
         ]
-        self._write(merged, self.current_dir, "_bucket")
-        if not dates and changed.isEmpty():
+        if not dates:
             return
-        new_fact = self._fact_rows(changed.drop("_bucket"))
+        new_fact = self._fact_rows(changed)
         kept = (
             self._read(self.fact_dir, self.fact_schema)
             .where(c("transaction_date").isin(dates) & ~c("_marker"))

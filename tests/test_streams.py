@@ -215,3 +215,21 @@ def test_extract_all_seven_tables(spark, sf001):
         log = spark.read.parquet(f"{d}/{t}")
         assert log.count() == src.select(k).distinct().count()
     assert X.run_extract(spark, sources, d, "2026-03-02", "2026-03-01 00:00:00") == {t: 0 for t in EXTRACT_KEYS}
+
+
+def test_current_rows_store_feeds_the_models(spark, odd):
+    from fundlake.operators.versions import current_rows
+    from fundlake.sources.tables import EXTRACT_KEYS
+    from fundlake.streaming.current import CurrentRowsStore
+
+    d = fresh()
+    stores = {}
+    for t in ("investors", "accounts", "fund_holdings"):
+        log = read_table(spark, odd, t)
+        store = CurrentRowsStore(spark, f"{d}/{t}", EXTRACT_KEYS[t], log.schema, buckets=4)
+        for lo, hi in (("2000-01-01", "2025-01-01"), ("2025-01-01", "2100-01-01"), ("2000-01-01", "2100-01-01")):
+            store.apply(log.where((F.col("extract_date") >= lo) & (F.col("extract_date") < hi)))
+        assert rows_of_spark(store.read()) == rows_of_spark(current_rows(log, EXTRACT_KEYS[t]))
+        stores[t] = store.read()
+    maintained = FundModels(spark, odd, current_tables=stores)
+    assert rows_of_spark(maintained.agg_portfolio_composition) == rows_of_spark(FundModels(spark, odd).agg_portfolio_composition)
