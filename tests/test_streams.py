@@ -233,3 +233,26 @@ def test_current_rows_store_feeds_the_models(spark, odd):
         stores[t] = store.read()
     maintained = FundModels(spark, odd, current_tables=stores)
     assert rows_of_spark(maintained.agg_portfolio_composition) == rows_of_spark(FundModels(spark, odd).agg_portfolio_composition)
+
+
+def test_eleven_ingest_streams_from_one_landing_area(spark, sf001):
+    d = fresh()
+    m = FundModels(spark, sf001)
+    # Few files keep the test quick: each extract log lands as two files, NAV as one month of days.
+    for t in ("investors", "fund_managers", "funds", "accounts", "fund_holdings", "fund_transactions", "account_balances"):
+        read_table(spark, sf001, t).coalesce(2).write.parquet(f"{d}/landing/{t}")
+    nav = m.stg_nav_data.where(F.col("nav_date") >= F.lit("2026-01-01").cast("date"))
+    P.export_nav_feed(spark, nav, f"{d}/landing").collect()
+    P.export_metadata_feed(spark, m.stg_fund_metadata, f"{d}/landing").collect()
+    P.export_market_feed(spark, m.stg_market_data, f"{d}/landing").collect()
+    P.export_ratings_feed(spark, m.stg_ratings_data, f"{d}/landing").collect()
+    writers = IN.ingest_writers(spark, f"{d}/landing", f"{d}/raw", f"{d}/ck")
+    assert len(writers) == 11
+    for w in writers.values():
+        IN.run_available_now(w)
+    assert IN.read_raw(spark, f"{d}/raw/fund_transactions").count() == read_table(spark, sf001, "fund_transactions").count()
+    assert IN.read_raw(spark, f"{d}/raw/nav_data").count() == nav.count()
+    docs = spark.read.parquet(f"{d}/raw/market_feed")
+    flat = feeds.flatten_market(docs)
+    assert flat.count() == m.stg_market_data.count()
+    assert spark.read.parquet(f"{d}/raw/ratings_feed").count() == len(P.export_ratings_feed(spark, m.stg_ratings_data, f"{d}/landing").collect())
