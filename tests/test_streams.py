@@ -94,6 +94,9 @@ def test_nav_feed_round_trip_and_resend(spark, sf001):
     resent = after.where(F.col("file_last_modified_timestamp") == F.timestamp_micros(F.lit(micros)))
     assert resent.count() == raw.where(F.col("source_file_name") == one).count()
     assert {r.source_file_name for r in resent.select("source_file_name").distinct().collect()} == {one}
+    # Identical content gives the same content key.
+    first = raw.where(F.col("source_file_name") == one).select("file_content_key").distinct().collect()
+    assert resent.select("file_content_key").distinct().collect() == first
 
 
 def test_metadata_csv_keeps_awkward_text(spark):
