@@ -20,6 +20,7 @@ from fundlake.operators import reports as R
 from fundlake.operators import staging as S
 from fundlake.operators import star as M
 from fundlake.operators.versions import current_rows
+from fundlake.session import ensure_checkpoint_dir
 from fundlake.sources import files
 from fundlake.streaming.current import CurrentRowsStore
 
@@ -93,6 +94,7 @@ class IncrementalRefresh:
 
     def __init__(self, spark: SparkSession, models, state_dir: str, raw_schema: StructType, buckets: int = 64):
         self.spark = spark
+        ensure_checkpoint_dir(spark)
         self.m = models
         self.root = state_dir.rstrip("/")
         self.current = CurrentRowsStore(spark, f"{self.root}/current", "transaction_id", raw_schema, buckets)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fundlake.operators.versions import current_rows
+from fundlake.session import ensure_checkpoint_dir
 from fundlake.sources import files
 
 
@@ -30,6 +31,7 @@ class CurrentRowsStore:
         version_col: str = "updated_at",
     ):
         self.spark = spark
+        ensure_checkpoint_dir(spark)
         self.path = path.rstrip("/")
         self.key = key
         self.version_col = version_col
