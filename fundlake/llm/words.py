@@ -81,6 +81,19 @@ def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int
         i = j
 
 
+def count_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Number of words in each of the texts that ``offsets`` cut out of ``data``."""
+    if not len(data):
+        return np.zeros(len(offsets) - 1, dtype=np.int64)
+    inside = ~_SEPARATOR[data]
+    start = inside.copy()
+    start[1:] &= ~inside[:-1]
+    cuts = offsets[:-1][offsets[:-1] < len(data)]
+    start[cuts] = inside[cuts]
+    total = np.concatenate(([0], np.cumsum(start)))
+    return total[offsets[1:]] - total[offsets[:-1]]
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     """Words of the texts that ``offsets`` cut out of ``data``, with their hashes."""
     n = len(data)
