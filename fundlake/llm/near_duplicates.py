@@ -179,8 +179,8 @@ def _links_across(postings: DataFrame, groups: DataFrame, docs: DataFrame) -> Da
         .join(n, "doc_id")
         .withColumn("places", F.expr(f"int(n - ceil(n * {share} / {whole}) + 1 - (n - size(lists)))"))
         .where("places > 0")
-        .select("doc_id", "n", F.explode(F.expr("slice(lists, 1, places)")).alias("x"))
-        .select("doc_id", "n", "x.shingle")
+        .select("doc_id", "n", "lists", F.posexplode(F.expr("slice(lists, 1, places)")).alias("i", "x"))
+        .select("doc_id", "n", "x.shingle", F.expr("size(lists) - i").alias("rest"))
         .join(groups, "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
@@ -195,11 +195,17 @@ def _links_across(postings: DataFrame, groups: DataFrame, docs: DataFrame) -> Da
     )
     rare = rare.join(largest, "shingle")
     outside = rare.where("component <> largest").select(
-        "shingle", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a")
+        "shingle",
+        F.col("doc_id").alias("a"),
+        F.col("n").alias("n_a"),
+        F.col("component").alias("of_a"),
+        F.col("rest").alias("rest_a"),
     )
+    # At the first shingle that two sets share, the rest of each is long enough if they are similar.
+    long_enough = f"{share + whole} * least(rest, rest_a) >= {share} * (n + n_a)"
     pairs = (
         outside.join(rare, "shingle")
-        .where(f"component <> of_a and (component = largest or a < doc_id) and {_size_fits('n', 'n_a')}")
+        .where(f"component <> of_a and (component = largest or a < doc_id) and {long_enough}")
         .select("a", F.col("doc_id").alias("b"))
         .distinct()
     )
