@@ -366,6 +366,50 @@ def new_money_by_fund(transactions: DataFrame, dim_fnd: DataFrame) -> DataFrame:
     return monthly.withColumn("net_new_money", c("buys") - c("sells"))
 
 
+def fund_flows_by_channel(transactions: DataFrame, dim_fnd: DataFrame) -> DataFrame:
+    """Completed buys and sells per fund, month and sales channel, and the money they bring in."""
+    c = F.col
+    f = dim_fnd.select(c("fund_key").alias("_fk"), "fund_code")
+    total = lambda x: F.coalesce(F.sum(x), F.lit(0)).cast("decimal(25,2)")
+    return (
+        transactions.where(c("transaction_status") == COMPLETED)
+        .join(f, c("fund_key") == c("_fk"))
+        .groupBy("fund_code", F.trunc("transaction_date", "month").alias("month"), "channel")
+        .agg(total("buy_amount").alias("buys"), total("sell_amount").alias("sells"))
+        .withColumn("net_new_money", c("buys") - c("sells"))
+    )
+
+
+def holdings_drift(current_holdings: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Stored holdings against the positions rebuilt from the completed ledger, per account and fund.
+
+    Pairs found on either side are returned, those that agree too. A side without a row
+    counts as zero units.
+    """
+    c = F.col
+    stored = current_holdings.groupBy("account_id", "fund_id").agg(
+        F.sum("units_held").cast("decimal(25,4)").alias("stored_units"), F.max("last_transaction_date").alias("stored_last_date")
+    )
+    ledger = rebuilt.select(
+        c("account_id").alias("_a"),
+        c("fund_id").alias("_f"),
+        c("units_held").cast("decimal(25,4)").alias("ledger_units"),
+        c("last_transaction_date").alias("ledger_last_date"),
+    )
+    zero = F.lit(0).cast("decimal(25,4)")
+    drift = F.coalesce("stored_units", zero) - F.coalesce("ledger_units", zero)
+    return stored.join(ledger, c("account_id").eqNullSafe(c("_a")) & c("fund_id").eqNullSafe(c("_f")), "full").select(
+        F.coalesce("account_id", "_a").alias("account_id"),
+        F.coalesce("fund_id", "_f").alias("fund_id"),
+        "stored_units",
+        "ledger_units",
+        drift.alias("drift_units"),
+        (drift == 0).alias("agrees"),
+        "stored_last_date",
+        "ledger_last_date",
+    )
+
+
 def quarterly_fees(transactions: DataFrame) -> DataFrame:
     """Fees of completed transactions per calendar quarter."""
     c = F.col

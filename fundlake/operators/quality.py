@@ -190,6 +190,7 @@ class Constraint:
     columns: tuple = field(default_factory=tuple)
     values: tuple = ()
     max_length: int = 0
+    parent: str | None = None
 
 
 def _constraints() -> list[Constraint]:
@@ -279,20 +280,46 @@ def _constraints() -> list[Constraint]:
     out += [Constraint(t, f"{c}_check", "check", (c,), values=v) for t, c, v in checks]
     for t, cols in lengths.items():
         out += [Constraint(t, f"{c}_length", "length", (c,), max_length=n) for c, n in cols.items()]
+    foreign = [
+        ("funds", "manager_id", "fund_managers"),
+        ("accounts", "investor_id", "investors"),
+        ("fund_holdings", "account_id", "accounts"),
+        ("fund_holdings", "fund_id", "funds"),
+        ("fund_transactions", "account_id", "accounts"),
+        ("fund_transactions", "fund_id", "funds"),
+        ("account_balances", "account_id", "accounts"),
+    ]
     out += [Constraint(t, "primary_key", "primary_key", cols) for t, cols in keys.items()]
+    out += [Constraint(t, f"{c}_foreign_key", "foreign_key", (c,), parent=p) for t, c, p in foreign]
     out += [Constraint(t, "unique_" + "_".join(cols), "unique", cols) for t, cols in uniques]
     return out
 
 
+#: Key column of the tables that foreign keys refer to.
+PARENT_KEYS = {"fund_managers": "manager_id", "investors": "investor_id", "accounts": "account_id", "funds": "fund_id"}
+
 CONSTRAINTS: list[Constraint] = _constraints()
 
 
-def check_constraints(current: dict[str, DataFrame], constraints: list[Constraint] = CONSTRAINTS) -> DataFrame:
+def _two_rows_at_once(log: DataFrame, key: str) -> DataFrame:
+    """Keys for which an extract log holds different rows of one version time."""
+    row = F.xxhash64(*[c for c in log.columns if c != "extract_date"])
+    versions = log.groupBy(key, "updated_at").agg(F.min(row).alias("low"), F.max(row).alias("high"))
+    return versions.where("low <> high").agg(F.count_distinct(key).alias("violations"))
+
+
+def check_constraints(
+    current: dict[str, DataFrame],
+    constraints: list[Constraint] = CONSTRAINTS,
+    logs: dict[str, DataFrame] | None = None,
+) -> DataFrame:
     """Violations of the source database's rules, counted per rule on the current rows.
 
-    Row rules (NOT NULL, CHECK, length) of a table share one aggregate; a key
-    or UNIQUE rule counts the rows whose non-null key is shared with another
-    current row. A null in a CHECK column passes, as in SQL.
+    Row rules (NOT NULL, CHECK, length) of a table share one aggregate; a UNIQUE rule counts
+    the rows whose non-null key is shared with another current row, and a foreign-key rule
+    those whose non-null reference has no current parent row. Current rows have one row per
+    key, so primary keys are checked on the extract ``logs``, if given: a key is broken if
+    different rows claim it at one version time. A null in a CHECK column passes, as in SQL.
     """
     parts: list[DataFrame] = []
     by_table: dict[str, list[tuple[Constraint, Column]]] = {}
@@ -306,14 +333,21 @@ def check_constraints(current: dict[str, DataFrame], constraints: list[Constrain
             by_table.setdefault(k.table, []).append((k, F.char_length(c) > k.max_length))
         else:
             cols = [F.col(x) for x in k.columns]
-            dup = (
-                current[k.table]
-                .where(reduce(lambda a, b: a & b, [x.isNotNull() for x in cols]))
-                .groupBy(*cols)
-                .agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1)
-                .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"))
-            )
+            if k.kind == "foreign_key":
+                parent = current[k.parent].select(F.col(PARENT_KEYS[k.parent]).alias("_parent"))
+                orphans = current[k.table].where(c.isNotNull()).join(parent, c == F.col("_parent"), "left_anti")
+                dup = orphans.agg(F.count(F.lit(1)).alias("violations"))
+            elif k.kind == "primary_key" and logs:
+                dup = _two_rows_at_once(logs[k.table], k.columns[0])
+            else:
+                dup = (
+                    current[k.table]
+                    .where(reduce(lambda a, b: a & b, [x.isNotNull() for x in cols]))
+                    .groupBy(*cols)
+                    .agg(F.count(F.lit(1)).alias("n"))
+                    .where(F.col("n") > 1)
+                    .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"))
+                )
             parts.append(
                 dup.select(
                     F.lit(k.table).alias("table_name"),

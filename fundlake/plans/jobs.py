@@ -7,6 +7,7 @@ DataFrame.
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from fundlake.operators.versions import current_rows as collapse_versions
 from fundlake.plans.models import FundModels
 from fundlake.session import work_dir
 from fundlake.sources import extract as X
+from fundlake.sources import files
 from fundlake.sources.tables import EXTRACT_KEYS, EXTRACT_TABLES, FEED_TABLES, read_table, with_feed_lineage
 from fundlake.streaming import changes as CH
 from fundlake.streaming import ingest as IN
@@ -111,7 +113,8 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations of the source database rules on the current landed rows."""
-    return Q.check_constraints(_current(spark, source_dir))
+    logs = {t: read_table(spark, source_dir, t) for t in EXTRACT_TABLES}
+    return Q.check_constraints(_current(spark, source_dir), logs=logs)
 
 
 def integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -296,10 +299,15 @@ DEFAULT_ENTITLEMENTS = [("retail_analytics", "RETAIL")]
 
 
 def protect_pii(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Masked investor copy for the retail analytics consumer."""
+    """Masked investor copy for the retail analytics consumer.
+
+    Tokens use the secret in the setting ``spark.fundlake.token.secret``. Without one, each
+    run draws its own, and tokens of different runs cannot be joined.
+    """
+    secret = spark.conf.get("spark.fundlake.token.secret", None) or secrets.token_hex(32)
     ent = spark.createDataFrame(DEFAULT_ENTITLEMENTS, "consumer string, customer_segment string")
     inv = collapse_versions(read_table(spark, source_dir, "investors"), "investor_id")
-    return H.protect_pii(inv, ent, "retail_analytics")
+    return H.protect_pii(inv, ent, "retail_analytics", secret)
 
 
 def fill_balance_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -342,10 +350,15 @@ EXTRACT_RUN_TS = "2026-01-15 06:00:00"
 
 
 def incremental_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows of the transaction source changed since the log's watermark, for the 2026-01-15 run."""
-    log = read_table(spark, source_dir, "fund_transactions")
-    src = X.source_snapshot(log, "transaction_id", EXTRACT_RUN_TS)
-    return X.incremental_extract(src, log, EXTRACT_AS_OF)
+    """Run the extract of 2026-01-15 for all seven tables; returns the transaction rows it appended.
+
+    Rows extracted before that day count as already extracted.
+    """
+    d = work_dir(spark, "incremental_extract")
+    sources = {t: (read_table(spark, source_dir, t), k) for t, k in EXTRACT_KEYS.items()}
+    earlier = {t: log.where(F.col("extract_date") < F.lit(EXTRACT_AS_OF).cast("date")) for t, (log, _) in sources.items()}
+    X.run_extract(spark, sources, d, EXTRACT_AS_OF, EXTRACT_RUN_TS, earlier)
+    return spark.read.schema(sources["fund_transactions"][0].schema).parquet(f"{d}/fund_transactions")
 
 
 def extract_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -354,15 +367,24 @@ def extract_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Streams ----------------------------------------------------------------------------------------
 def _table_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    schema = read_table(spark, source_dir, table).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet").parquet(source_dir)
+    """A landed table as a stream, whether it is one file or a folder of part files."""
+    reader = spark.readStream.schema(read_table(spark, source_dir, table).schema)
+    path = f"{source_dir}/{table}.parquet"
+    if files.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source_dir)
 
 
 def change_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The transaction change stream as one consumer sees it, collected to a Parquet sink."""
+    """The change streams of transactions, holdings and balances as one consumer sees them.
+
+    Each is collected to a Parquet sink; returns the transaction changes.
+    """
     d = work_dir(spark, "change_stream")
-    IN.run_available_now(CH.stream_changes_to(_table_stream(spark, source_dir, "fund_transactions"), f"{d}/out", f"{d}/checkpoint"))
-    return spark.read.parquet(f"{d}/out")
+    for table in CH.CHANGE_TABLES:
+        stream = _table_stream(spark, source_dir, table)
+        IN.run_available_now(CH.stream_changes_to(stream, f"{d}/{table}", f"{d}/checkpoint/{table}"))
+    return spark.read.parquet(f"{d}/fund_transactions")
 
 
 def pending_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -403,3 +425,17 @@ def rebalance_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def transaction_size_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.transaction_size_profile(FundModels(spark, source_dir).fct_transactions)
+
+
+def fund_flows_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = FundModels(spark, source_dir)
+    return A.fund_flows_by_channel(m.fct_transactions, m.dim_funds)
+
+
+def holdings_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    holdings = collapse_versions(read_table(spark, source_dir, "fund_holdings"), "holding_id")
+    return A.holdings_drift(holdings, holdings_from_transactions(spark, source_dir))
+
+
+def fund_metadata_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.fund_metadata_history(read_table(spark, source_dir, "fund_metadata"))

@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_files(spark: SparkSession, root: str, suffix: str = "") -> list[str]:
     """Paths of the files under ``root`` (recursive) ending in ``suffix``, relative to ``root``."""
     fs, p = _fs(spark, root)

@@ -82,8 +82,9 @@ class IncrementalRefresh:
     totals are rebuilt only for the dates of the changed ids' old and new
     versions, so a late transaction for an old date updates that date. Every
     rebuilt partition is materialized with ``checkpoint()`` before it
-    overwrites its own source (dynamic partition overwrite), and a replayed
-    batch changes nothing. A rebuilt fact date keeps one marker row so that a
+    overwrites its own source (dynamic partition overwrite). The current rows are
+    saved last, so a batch that broke off anywhere is done again in full when it is
+    replayed, and one that had finished changes nothing. A rebuilt fact date keeps one marker row so that a
     date whose transactions all left is still replaced.
 
     ``models`` is a ``FundModels`` giving the other models as built. The
@@ -152,13 +153,14 @@ class IncrementalRefresh:
         """Fold one batch of raw transaction rows into the state, fact and totals."""
         c = F.col
         raw = batch.select(*[x for x in batch.columns if x != "change_type"])
-        changed, previous = self.current.apply(raw)
+        changed, previous, save = self.current.prepare(raw)
         dates = [
             r[0]
             for r in changed.select("transaction_date").union(previous.select("transaction_date")).distinct().collect()
             if r[0] is not None
         ]
         if not dates:
+            save()
             return
         new_fact = self._fact_rows(changed)
         kept = (
@@ -182,6 +184,7 @@ class IncrementalRefresh:
             nav_days, fact_days, self._lookup("dim_funds"), self._lookup("dim_dates"), self.m.run_ts
         ).checkpoint(eager=True)
         self._write(daily, self.daily_dir, "date")
+        save()
 
     def _fact_rows(self, raw_current: DataFrame) -> DataFrame:
         m = self.m

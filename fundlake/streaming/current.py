@@ -9,6 +9,8 @@ place of collapsing the logs (``FundModels(current_tables=...)``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -58,6 +60,16 @@ class CurrentRowsStore:
         rows (both materialized). A version equal in key and version time to
         the stored one changes nothing, so replaying a batch is harmless.
         """
+        changed, previous, save = self.prepare(batch)
+        save()
+        return changed, previous
+
+    def prepare(self, batch: DataFrame) -> tuple[DataFrame, DataFrame, Callable[[], None]]:
+        """What ``apply`` returns, and a function that saves the new state.
+
+        A caller that derives other tables from the changes writes those first and
+        saves last: if it breaks off in between, a replay finds the same changes.
+        """
         c = F.col
         incoming = current_rows(batch.select(*self.columns), self.key, self.version_col).withColumn(
             "_bucket", self._bucket()
@@ -65,7 +77,7 @@ class CurrentRowsStore:
         touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
         empty = self.spark.createDataFrame([], self.schema)
         if not touched:
-            return empty.select(*self.columns), empty.select(*self.columns)
+            return empty.select(*self.columns), empty.select(*self.columns), lambda: None
         old = self._stored().where(c("_bucket").isin(touched))
         merged = current_rows(old.unionByName(incoming), self.key, self.version_col).checkpoint(eager=True)
         prev = old.select(c(self.key).alias("_k"), c(self.version_col).alias("_v"))
@@ -75,14 +87,17 @@ class CurrentRowsStore:
         previous = old.join(changed.select(c(self.key).alias("_ck")), c(self.key) == c("_ck"), "left_semi").checkpoint(
             eager=True
         )
-        (
-            merged.hint("rebalance", "_bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(self.path)
-        )
-        return changed.select(*self.columns), previous.select(*self.columns)
+
+        def save() -> None:
+            (
+                merged.hint("rebalance", "_bucket")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("_bucket")
+                .parquet(self.path)
+            )
+
+        return changed.select(*self.columns), previous.select(*self.columns), save
 
     def stream(self, changes: DataFrame, checkpoint: str):
         """A streaming writer that folds each micro-batch of appended rows into the store."""

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from fundlake.operators import analytics as A
 from fundlake.operators import history as H
+from fundlake.operators import producers as P
 from fundlake.operators import quality as Q
 from fundlake.operators.versions import current_rows
 from fundlake.plans import jobs
 from fundlake.sources import extract as X
+from fundlake.sources.tables import read_table
 
 D = Decimal
 
@@ -189,6 +191,60 @@ def test_protect_pii(spark, odd):
         assert r.date_of_birth is None or (r.date_of_birth.month, r.date_of_birth.day) == (1, 1)
 
 
+def test_masking_leaks_neither_addresses_nor_ids(spark):
+    import hashlib
+
+    schema = "investor_id bigint, first_name string, last_name string, email string, phone string, date_of_birth date, address_line1 string, address_line2 string, postal_code string, customer_segment string"
+    # Made-up investors, one with an address that is not an e-mail address.
+    rows = [(1, "Ann", "Bo", "12 High Street", None, None, "x", None, "1234", "RETAIL"), (2, "C", "D", "c@d.org", None, None, "x", None, None, "RETAIL")]
+    ent = spark.createDataFrame([("k", "RETAIL")], "consumer string, customer_segment string")
+    got = H.protect_pii(spark.createDataFrame(rows, schema), ent, "k", "a secret").collect()
+    assert {r.email for r in got} == {None, "***@d.org"}
+    assert not {r.investor_token for r in got} & {hashlib.sha256(str(i).encode()).hexdigest() for i in range(10)}
+
+
+def test_index_change_after_a_zero_close(spark):
+    rows = [(dt.date(2026, 1, 5), "I", 0.0), (dt.date(2026, 1, 6), "I", 5.0), (dt.date(2026, 1, 7), "I", 10.0)]
+    closes = spark.createDataFrame(rows, "date date, index_name string, value double").withColumn("value", F.col("value").cast("decimal(18,4)"))
+    got = P.index_daily_change(closes, "2026-01-05", "2026-01-07").orderBy("date").collect()
+    assert [r.change_percent for r in got] == [0, None, 100]
+
+
+def test_constraints_count_planted_orphans_and_conflicting_keys(spark, sf001):
+    logs = {t: read_table(spark, sf001, t) for t in jobs.EXTRACT_TABLES}
+    cur = jobs._current(spark, sf001)
+    count = lambda c, g: {(r.table_name, r.rule_name): r.violations for r in Q.check_constraints(c, logs=g).collect()}
+    base = count(cur, logs)
+    # Made-up faults: an account of an unknown investor, and a second row for one version of an account.
+    orphan = cur["accounts"].limit(1).withColumn("investor_id", F.lit(-5).cast("bigint"))
+    twin = logs["accounts"].limit(1).withColumn("currency", F.lit("XXX"))
+    got = count(dict(cur, accounts=cur["accounts"].unionByName(orphan)), dict(logs, accounts=logs["accounts"].unionByName(twin)))
+    assert got["accounts", "investor_id_foreign_key"] == base["accounts", "investor_id_foreign_key"] + 1
+    assert (base["accounts", "primary_key"], got["accounts", "primary_key"]) == (0, 1)
+    assert len([k for k in base if k[1].endswith("_foreign_key")]) == 7
+
+
+def test_flows_drift_and_metadata_history_by_hand(spark):
+    D = Decimal
+    tx = spark.createDataFrame(
+        [("k", dt.date(2026, 1, 3), "COMPLETED", "WEB", D(10), None), ("k", dt.date(2026, 1, 9), "COMPLETED", "WEB", None, D(4)),
+         ("k", dt.date(2026, 1, 9), "PENDING", "WEB", D(99), None), ("k", dt.date(2026, 2, 1), "COMPLETED", None, None, None)],
+        "fund_key string, transaction_date date, transaction_status string, channel string, buy_amount decimal(15,2), sell_amount decimal(15,2)",
+    )
+    got = A.fund_flows_by_channel(tx, spark.createDataFrame([("k", "F1")], "fund_key string, fund_code string")).collect()
+    assert {tuple(r) for r in got} == {("F1", dt.date(2026, 1, 1), "WEB", 10, 4, 6), ("F1", dt.date(2026, 2, 1), None, 0, 0, 0)}
+    pos = "account_id bigint, fund_id bigint, units_held decimal(15,4), last_transaction_date date"
+    day = dt.date(2026, 1, 1)
+    stored = spark.createDataFrame([(1, 1, D(5), day), (1, 2, D(3), None)], pos)
+    got = A.holdings_drift(stored, spark.createDataFrame([(1, 1, D(5), day), (2, 1, D(0), day)], pos)).collect()
+    assert {(r.account_id, r.fund_id, r.drift_units, r.agrees) for r in got} == {(1, 1, 0, True), (1, 2, 3, False), (2, 1, 0, True)}
+    t = [dt.datetime(2026, 1, d) for d in (1, 2, 3)]
+    rows = [(" f1", "A", "x", 1, t[0]), ("F1", "B", "x", 2, t[0]), ("F1", "B", "x", 1, t[1]), ("F1", "C", "x", 1, t[2]), ("F2", None, "x", 3, t[0]), (None, "Z", "x", 4, t[0])]
+    meta = spark.createDataFrame(rows, "fund_code string, fund_name string, file_name string, file_row bigint, file_modified_at timestamp")
+    got = H.fund_metadata_history(meta).collect()
+    assert {tuple(r) for r in got} == {("F1", "B", t[0], t[2], False), ("F1", "C", t[2], None, True), ("F2", None, t[0], None, True)}
+
+
 def test_watermark_is_strict(spark):
     log = spark.createDataFrame([(1, _ts(5), dt.date(2026, 1, 5))], "id bigint, updated_at timestamp_ntz, extract_date date")
     src = spark.createDataFrame([(1, _ts(4)), (2, _ts(5)), (3, _ts(6))], "id bigint, updated_at timestamp_ntz")

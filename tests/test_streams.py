@@ -6,6 +6,7 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from fundlake.operators import producers as P
@@ -144,6 +145,44 @@ def test_flatten_stream_equals_batch(spark, sf001):
     assert rows_of_spark(rs) == rows_of_spark(rb)
 
 
+def test_streams_read_tables_stored_as_folders(spark, sf001):
+    d = fresh()
+    for t in (*CH.CHANGE_TABLES, "market_feed", "ratings_feed"):
+        read_table(spark, sf001, t).repartition(3).write.parquet(f"{d}/{t}.parquet")
+    got = jobs.change_stream(spark, d).drop("change_type")
+    assert rows_of_spark(got) == rows_of_spark(read_table(spark, sf001, "fund_transactions"))
+    for job in (jobs.flatten_market_feed, jobs.flatten_ratings_feed):
+        assert rows_of_spark(job(spark, d).drop("load_timestamp")) == rows_of_spark(job(spark, sf001).drop("load_timestamp"))
+
+
+@pytest.mark.parametrize("broken_write", [1, 2, 3])
+def test_refresh_batch_cut_off_after_any_write_is_done_again(spark, odd, broken_write, monkeypatch):
+    d = fresh()
+    tx = read_table(spark, odd, "fund_transactions")
+    models = FundModels(spark, odd)
+    refresh = CH.IncrementalRefresh(spark, models, f"{d}/state", tx.schema, buckets=4)
+    refresh.initialize()
+    batch, writes = tx.withColumn("change_type", F.lit("INSERT")), []
+    plain, prepare = refresh._write, refresh.current.prepare
+
+    def cut_off():
+        writes.append(1)
+        if len(writes) == broken_write:
+            raise RuntimeError("cut off")
+
+    def prepared(rows):
+        changed, previous, save = prepare(rows)
+        return changed, previous, lambda: (cut_off(), save())
+
+    monkeypatch.setattr(refresh, "_write", lambda *a: (plain(*a), cut_off()))
+    monkeypatch.setattr(refresh.current, "prepare", prepared)
+    with pytest.raises(RuntimeError):
+        refresh.apply(batch)
+    refresh.apply(batch)
+    assert rows_of_spark(refresh.read_daily()) == rows_of_spark(models.agg_daily_fund_performance)
+    assert rows_of_spark(refresh.read_fact()) == rows_of_spark(models.fct_transactions)
+
+
 def test_extract_run_then_rerun_adds_nothing(spark, sf001):
     d = fresh()
     tx = read_table(spark, sf001, "fund_transactions")
@@ -151,6 +190,8 @@ def test_extract_run_then_rerun_adds_nothing(spark, sf001):
     assert first["fund_transactions"] > 0
     again = X.run_extract(spark, {"fund_transactions": (tx, "transaction_id")}, d, "2025-06-02", "2025-06-01 00:00:00")
     assert again["fund_transactions"] == 0
+    same_day = X.run_extract(spark, {"fund_transactions": (tx, "transaction_id")}, d, "2025-06-01", "2025-06-01 00:00:00")
+    assert same_day["fund_transactions"] == 0
     later = X.run_extract(spark, {"fund_transactions": (tx, "transaction_id")}, d, "2026-03-01", "2026-03-01 00:00:00")
     log = spark.read.parquet(f"{d}/fund_transactions")
     assert later["fund_transactions"] > 0 and log.count() == first["fund_transactions"] + later["fund_transactions"]
