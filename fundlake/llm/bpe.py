@@ -21,7 +21,7 @@ import unicodedata
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import pyarrow as pa
 import regex
@@ -32,7 +32,10 @@ from pyspark.sql import functions as F
 from fundlake.llm.storage import read_documents
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 19
+CACHED_CHARS = 64
+#: Control characters at which Python splits a text, although Unicode does not count them as white space.
+NOT_SPACES = re.compile("[\x1c-\x1f]")
 SLICE_CHARS = 1 << 16
 BATCH_TOKENS = 1 << 21
 
@@ -112,60 +115,60 @@ class Tokenizer:
 
     def _merge(self, symbols: list[str]) -> list[str]:
         """Apply the best-ranked merge, leftmost first, until none applies."""
-        rank = self.rank.get
-        none = len(self.rank)
+        rank, none = self.rank.get, len(self.rank)
         ranks = [rank(p, none) for p in zip(symbols, symbols[1:])]
-        while ranks:
-            best = min(ranks)
-            if best == none:
-                break
+        ranks.append(none)
+        while (best := min(ranks)) != none:
             i = ranks.index(best)
-            symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
+            joined = symbols[i] = symbols[i] + symbols.pop(i + 1)
             del ranks[i]
             if i:
-                ranks[i - 1] = rank((symbols[i - 1], symbols[i]), none)
-            if i < len(ranks):
-                ranks[i] = rank((symbols[i], symbols[i + 1]), none)
+                ranks[i - 1] = rank((symbols[i - 1], joined), none)
+            if i + 1 < len(symbols):
+                ranks[i] = rank((joined, symbols[i + 1]), none)
         return symbols
 
     def transduce(self, symbols: Iterable[str], room: int = 256) -> Iterator[int]:
         """Token ids of one run of symbols, each given out as soon as it is stable."""
         source = iter(symbols)
-        pending: list[str] = []
         limit = self.lookahead + room
-        ended = False
-        while not ended:
-            while len(pending) < limit:
-                symbol = next(source, None)
-                if symbol is None:
-                    ended = True
-                    break
-                pending.append(symbol)
+        pending = list(islice(source, limit))
+        while len(pending) == limit:
             used = 0
             for token in self._merge(pending[:]):
                 length = 1 if token in self.byte_ends else len(token.removesuffix(self.suffix) if self.suffix else token)
-                if not ended and used + length > len(pending) - self.lookahead:
+                if used + length > limit - self.lookahead:
                     break
                 yield self.vocabulary[token]
                 used += length
             del pending[:used]
+            pending.extend(islice(source, limit - len(pending)))
+        yield from map(self.vocabulary.__getitem__, self._merge(pending))
 
     def _symbols(self, word: str) -> Iterator[str]:
-        last = len(word) - 1
-        for i, letter in enumerate(word):
-            own = letter.encode()
-            for byte in own[:-1]:
-                yield self.byte_characters[byte]
-            yield self.byte_characters[own[-1]] + (self.suffix if i == last else "")
-
-    def _word(self, word: str) -> tuple[int, ...]:
-        ids = tuple(self.transduce(self._symbols(word)))
-        if len(word) <= 64:
-            if len(self.cache) >= CACHED_WORDS:
-                self.cache.clear()
-            self.cache[word] = ids
+        """The byte characters of a word, the last one with the end-of-word mark."""
+        data = word.encode()
+        yield from map(self.byte_characters.__getitem__, data[:-1])
+        yield self.byte_characters[data[-1]] + self.suffix
+
+    def _keep(self, text: str, ids: tuple[int, ...]) -> tuple[int, ...]:
+        if len(self.cache) >= CACHED_WORDS:
+            self.cache.clear()
+        self.cache[text] = ids
         return ids
 
+    def _word(self, word: str) -> Iterable[int]:
+        if len(word) > CACHED_CHARS:
+            return self.transduce(self._symbols(word))
+        # A short word fits the buffer whole, and is stable when it is merged.
+        return self._keep(word, tuple(map(self.vocabulary.__getitem__, self._merge(list(self._symbols(word))))))
+
+    def _words(self, text: str) -> Iterable[int]:
+        """Token ids of a text without spaces, which may hold several words and marks."""
+        known = self.cache.get
+        ids = chain.from_iterable(known(word) or self._word(word) for word in self.pattern.findall(text))
+        return self._keep(text, tuple(ids)) if len(text) <= CACHED_CHARS else ids
+
     def encode(self, text: str) -> Iterator[int]:
         """Token ids of a text, in order.
 
@@ -175,7 +178,7 @@ class Tokenizer:
         return chain.from_iterable(self._pieces(text))
 
     def _pieces(self, text: str) -> Iterator[Iterable[int]]:
-        known, new = self.cache.get, self._word
+        known, new = self.cache.get, self._words
         for k, part in enumerate(self.added_pattern.split(text) if self.added_pattern else [text]):
             if k % 2:
                 yield (self.added[part],)
@@ -183,7 +186,8 @@ class Tokenizer:
             for piece in _slices(part):
                 # Sigma is lowered letter by letter, without the special form at word ends.
                 piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-                yield chain.from_iterable([known(word) or new(word) for word in self.pattern.findall(piece)])
+                parts = [piece] if NOT_SPACES.search(piece) else piece.split()
+                yield chain.from_iterable([known(part) or new(part) for part in parts])
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         """Text of the tokens, a space between two, in pieces of bounded size.
@@ -195,7 +199,7 @@ class Tokenizer:
         source, gap = iter(ids), b""
         text = self.token_text.__getitem__
         while True:
-            part = [text(i) for _, i in zip(range(SLICE_CHARS), source)]
+            part = list(map(text, islice(source, SLICE_CHARS)))
             if not part:
                 break
             yield state.decode(gap + b" ".join(part))
