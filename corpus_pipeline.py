@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm.bpe import decode, encode, tokenizer_path
+from fundlake.llm.bpe import encode, tokenizer_path
 from fundlake.llm.languages import UNDETERMINED, fit_language_filters, identify_languages
 from fundlake.llm.near_duplicates import near_duplicates
 from fundlake.llm.repeated_passages import without_repeats
@@ -43,8 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 def to_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of each text, and the text that they stand for."""
-    path = tokenizer_path()
-    return decode(encode(docs.select("doc_id", "lang", "source", "text"), path).drop("text"), path)
+    return encode(docs.select("doc_id", "lang", "source", "text"), tokenizer_path(), decoded="decoded").drop("text")
 
 
 STAGES = [

@@ -32,12 +32,12 @@ from pyspark.sql import functions as F
 from fundlake.llm.storage import read_documents
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 18
 CACHED_CHARS = 64
 #: Control characters at which Python splits a text, although Unicode does not count them as white space.
 NOT_SPACES = re.compile("[\x1c-\x1f]")
 SLICE_CHARS = 1 << 16
-BATCH_TOKENS = 1 << 21
+BATCH_TOKENS = 1 << 19
 
 # Ranges of bytes that a byte-level vocabulary writes as the character of the same number.
 PRINTABLE_BYTES = (range(0x21, 0x7F), range(0xA1, 0xAD), range(0xAE, 0x100))
@@ -238,28 +238,37 @@ def _with_column(batch: pa.RecordBatch, column: pa.Array, name: str) -> pa.Recor
     return pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, name])
 
 
-def encode(docs: DataFrame, path: str, text: str = "text", to: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, path: str, text: str = "text", to: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of column ``text`` in a new column ``to`` (array of int).
 
-    Null and empty texts have no tokens. A column already called ``to`` is replaced.
+    ``decoded`` names a further column for the text that the ids stand for, as ``decode``
+    gives it, made in the same pass. Null and empty texts have no tokens. Columns already
+    called so are replaced.
     """
     name = _send(docs.sparkSession, path)
-    docs = docs.drop(to)
+    docs = docs.drop(to, *([decoded] if decoded else []))
+    schema = docs.withColumn(to, F.lit(None).cast("array<int>")).schema
+    if decoded:
+        schema = schema.add(decoded, "string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _tokenizer(name).encode
+        tokenizer = _tokenizer(name)
         for batch in batches:
             texts = batch.column(text)
-            flat, steps, first = array("i"), array("i", [0]), 0
+            flat, steps, first, back = array("i"), array("i", [0]), 0, []
             for row in range(len(texts)):
-                flat.extend(encoder(texts[row].as_py() or ""))
+                ids = array("i", tokenizer.encode(texts[row].as_py() or ""))
+                flat.extend(ids)
                 steps.append(len(flat))
+                if decoded:
+                    back.append("".join(tokenizer.decode(ids)))
                 if len(flat) >= BATCH_TOKENS or row == len(texts) - 1:
-                    ids = pa.ListArray.from_arrays(pa.array(steps, pa.int32()), pa.array(flat, pa.int32()))
-                    yield _with_column(batch.slice(first, row + 1 - first), ids, to)
-                    flat, steps, first = array("i"), array("i", [0]), row + 1
+                    column = pa.ListArray.from_arrays(pa.array(steps, pa.int32()), pa.array(flat, pa.int32()))
+                    out = _with_column(batch.slice(first, row + 1 - first), column, to)
+                    yield _with_column(out, pa.array(back, pa.string()), decoded) if decoded else out
+                    flat, steps, first, back = array("i"), array("i", [0]), row + 1, []
 
-    return docs.mapInArrow(run, docs.withColumn(to, F.lit(None).cast("array<int>")).schema)
+    return docs.mapInArrow(run, schema)
 
 
 def decode(docs: DataFrame, path: str, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
@@ -293,8 +302,7 @@ def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count of each document, and digests of its token ids and of the text decoded from them."""
     path = tokenizer_path()
     docs = read_documents(spark, source_dir).select("doc_id", "text")
-    encoded = encode(docs, path).drop("text")
-    return decode(encoded, path).select(
+    return encode(docs, path, decoded="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

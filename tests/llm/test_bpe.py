@@ -64,6 +64,7 @@ def test_columns_nulls_and_empty_tables(spark, library):
     rows = [(i, t, [i]) for i, t in enumerate([None, *TEXTS])]
     df = spark.createDataFrame(rows, "doc_id long, text string, token_ids array<int>")
     got = decode(encode(df, tokenizer_path()), tokenizer_path()).orderBy("doc_id").collect()
+    assert encode(df, tokenizer_path(), decoded="decoded").orderBy("doc_id").collect() == got
     for (i, text, _), row in zip(rows, got, strict=True):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert (row.doc_id, row.text, row.token_ids) == (i, text, ids)
