@@ -21,7 +21,7 @@ import unicodedata
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 
 import pyarrow as pa
 import regex
@@ -34,6 +34,7 @@ from fundlake.llm.storage import read_documents
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 1 << 18
 CACHED_CHARS = 64
+ID_BITS = 20
 #: Control characters at which Python splits a text, although Unicode does not count them as white space.
 NOT_SPACES = re.compile("[\x1c-\x1f]")
 SLICE_CHARS = 1 << 16
@@ -94,79 +95,88 @@ class Tokenizer:
         model = definition["model"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.vocabulary: dict[str, int] = model["vocab"]
-        self.rank = {m: r for r, m in enumerate(merges)}
-        self.suffix = model.get("end_of_word_suffix") or ""
-        self.lookahead = sufficient_lookahead(merges, self.suffix)
-        self.byte_characters = byte_characters()
+        ids = self.vocabulary
+        #: What two neighbours become: the rank of their merge above ``ID_BITS`` bits, the new token's id in them.
+        self.merges = {ids[a] << ID_BITS | ids[b]: r << ID_BITS | ids[a + b] for r, (a, b) in enumerate(merges)}
+        suffix = model.get("end_of_word_suffix") or ""
+        self.lookahead = sufficient_lookahead(merges, suffix)
+        characters = byte_characters()
+        self.byte_ids = [ids[c] for c in characters]
+        #: The same bytes at the end of a word.
+        self.end_ids = [ids[c + suffix] for c in characters]
         added = {t["content"]: t["id"] for t in definition.get("added_tokens", [])}
         self.added = added
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         steps = definition["pre_tokenizer"]["pretokenizers"]
         self.pattern = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
         self.token_text = {i: t.encode() for t, i in (self.vocabulary | added).items()}
-        #: Single symbols that carry the end-of-word mark.
-        self.byte_ends = frozenset(c + self.suffix for c in self.byte_characters)
+        #: How many bytes each token covers.
+        self.width = {i: len(t.removesuffix(suffix) if suffix else t) for t, i in ids.items()}
+        self.width |= dict.fromkeys(self.end_ids, 1)
         self.cache: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     @classmethod
     def from_file(cls, path: str) -> Tokenizer:
         with open(path, encoding="utf-8") as f:
             return cls(json.load(f))
 
-    def _merge(self, symbols: list[str]) -> list[str]:
+    def _merge(self, ids: list[int]) -> list[int]:
         """Apply the best-ranked merge, leftmost first, until none applies."""
-        rank, none = self.rank.get, len(self.rank)
-        ranks = [rank(p, none) for p in zip(symbols, symbols[1:])]
-        ranks.append(none)
-        while (best := min(ranks)) != none:
-            i = ranks.index(best)
-            joined = symbols[i] = symbols[i] + symbols.pop(i + 1)
-            del ranks[i]
+        merge, none = self.merges.get, len(self.merges) << ID_BITS
+        found = [merge(a << ID_BITS | b, none) for a, b in pairwise(ids)]
+        found.append(none)
+        while (best := min(found)) != none:
+            i = found.index(best)
+            joined = ids[i] = best & (1 << ID_BITS) - 1
+            del ids[i + 1], found[i]
             if i:
-                ranks[i - 1] = rank((symbols[i - 1], joined), none)
-            if i + 1 < len(symbols):
-                ranks[i] = rank((joined, symbols[i + 1]), none)
-        return symbols
+                found[i - 1] = merge(ids[i - 1] << ID_BITS | joined, none)
+            if i + 1 < len(ids):
+                found[i] = merge(joined << ID_BITS | ids[i + 1], none)
+        return ids
 
-    def transduce(self, symbols: Iterable[str], room: int = 256) -> Iterator[int]:
-        """Token ids of one run of symbols, each given out as soon as it is stable."""
+    def transduce(self, symbols: Iterable[int], room: int = 256) -> Iterator[int]:
+        """Token ids of one run of single-byte tokens, each given out as soon as it is stable."""
         source = iter(symbols)
         limit = self.lookahead + room
         pending = list(islice(source, limit))
         while len(pending) == limit:
             used = 0
             for token in self._merge(pending[:]):
-                length = 1 if token in self.byte_ends else len(token.removesuffix(self.suffix) if self.suffix else token)
-                if used + length > limit - self.lookahead:
+                if used + self.width[token] > limit - self.lookahead:
                     break
-                yield self.vocabulary[token]
-                used += length
+                yield token
+                used += self.width[token]
             del pending[:used]
             pending.extend(islice(source, limit - len(pending)))
-        yield from map(self.vocabulary.__getitem__, self._merge(pending))
-
-    def _symbols(self, word: str) -> Iterator[str]:
-        """The byte characters of a word, the last one with the end-of-word mark."""
-        data = word.encode()
-        yield from map(self.byte_characters.__getitem__, data[:-1])
-        yield self.byte_characters[data[-1]] + self.suffix
+        yield from self._merge(pending)
 
     def _keep(self, text: str, ids: tuple[int, ...]) -> tuple[int, ...]:
         if len(self.cache) >= CACHED_WORDS:
+            # What is used again moves from the older half back to the newer one.
+            self.older = self.cache.copy()
             self.cache.clear()
         self.cache[text] = ids
         return ids
 
     def _word(self, word: str) -> Iterable[int]:
+        data = word.encode()
         if len(word) > CACHED_CHARS:
-            return self.transduce(self._symbols(word))
+            return self.transduce(chain(map(self.byte_ids.__getitem__, data[:-1]), [self.end_ids[data[-1]]]))
+        if ids := self.older.get(word):
+            return self._keep(word, ids)
         # A short word fits the buffer whole, and is stable when it is merged.
-        return self._keep(word, tuple(map(self.vocabulary.__getitem__, self._merge(list(self._symbols(word))))))
+        symbols = [self.byte_ids[byte] for byte in data]
+        symbols[-1] = self.end_ids[data[-1]]
+        return self._keep(word, tuple(self._merge(symbols)))
 
     def _words(self, text: str) -> Iterable[int]:
         """Token ids of a text without spaces, which may hold several words and marks."""
-        known = self.cache.get
-        ids = chain.from_iterable(known(word) or self._word(word) for word in self.pattern.findall(text))
+        if ids := self.older.get(text):
+            return self._keep(text, ids)
+        known, words = self.cache.get, self.pattern.findall(text)
+        ids = chain.from_iterable([known(word) or self._word(word) for word in words])
         return self._keep(text, tuple(ids)) if len(text) <= CACHED_CHARS else ids
 
     def encode(self, text: str) -> Iterator[int]:

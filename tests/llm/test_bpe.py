@@ -47,7 +47,7 @@ def test_a_long_run_leaves_the_buffer_before_it_ends(own):
         nonlocal read
         for _ in range(100000):
             read += 1
-            yield "a"
+            yield own.vocabulary["a"]
 
     next(own.transduce(letters()))
     assert read <= own.lookahead + 256
