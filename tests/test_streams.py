@@ -100,6 +100,46 @@ def test_nav_feed_round_trip_and_resend(spark, sf001):
     assert resent.select("file_content_key").distinct().collect() == first
 
 
+def test_a_file_overwritten_in_place_loads_again_once(spark, monkeypatch):
+    d = fresh()
+    os.makedirs(f"{d}/landing/nav-data")
+
+    def send(day, nav, at):
+        path = f"{d}/landing/nav-data/nav_2026-01-{day}.csv"
+        with open(path, "w") as f:
+            f.write(f"date,fund_code,fund_name,nav,change_percent,total_assets\n2026-01-{day},F1,One,{nav},0.1,10\n")
+        os.utime(path, (at, at))
+
+    def load():
+        return IN.load_csv_feed(spark, f"{d}/landing", "nav", f"{d}/raw", f"{d}/ck")
+
+    def navs():
+        return sorted(float(r.nav) for r in IN.read_raw(spark, f"{d}/raw").collect())
+
+    def status():
+        rows = [(f"nav-data/{x.name}", dt.datetime.fromtimestamp(x.stat().st_mtime)) for x in os.scandir(f"{d}/landing/nav-data") if x.name.endswith(".csv")]
+        landing = spark.createDataFrame(rows, "file_name string, file_modified_at timestamp")
+        return IN.ingest_status("nav", landing, IN.read_raw(spark, f"{d}/raw")).first()[1:4]
+
+    send("05", 1, 1_770_000_000)
+    send("06", 2, 1_770_000_000)
+    assert load() == 0 and navs() == [1, 2] and status() == (2, 2, 0)
+    send("05", 3, 1_770_000_100)
+    send("07", 4, 1_770_000_100)
+    assert status() == (3, 1, 2)
+
+    def broken(*_):
+        raise OSError("stopped before the move")
+
+    with monkeypatch.context() as m:
+        m.setattr(IN.files, "move_new", broken)
+        with pytest.raises(OSError):
+            load()
+    assert navs() == [1, 2, 4] and status() == (3, 2, 1)
+    assert load() == 1 and navs() == [1, 2, 3, 4] and status() == (3, 3, 0)
+    assert load() == 0 and navs() == [1, 2, 3, 4]
+
+
 def test_metadata_csv_keeps_awkward_text(spark):
     d = fresh()
     # Made-up fund attributes with commas, quotes, line breaks and padding.
