@@ -1,14 +1,18 @@
-"""Passages that repeat across a corpus, by a sparse suffix array.
+"""Passages that repeat across a corpus: every window of ``PASSAGE`` words with an earlier copy.
 
-Only suffixes that start at minimisers are kept: of every ``SPREAD`` places in a row, the
-one whose next few words have the lowest hash. Equal passages choose equal places, so two
-copies of a passage of ``PASSAGE`` words share a suffix whose next ``PREFIX`` words lie in
-both. Suffixes are sorted by these words and then by place in the corpus. Where neighbours
-agree, the later one repeats the earlier one, and runs of such places are extended word by
-word to the left and to the right.
+Windows are not all compared, only those around places that may repeat. Of every ``SPREAD``
+places in a row, the one whose next few words have the lowest hash is kept. Equal windows
+choose equal places, so two copies of a window share a place whose next ``PREFIX`` words lie
+in both.
+
+1. Places are sorted by these words and then by their surroundings, which are all windows
+   around the place. Where the surroundings as a whole have an earlier copy, so has each of
+   their windows.
+2. Of places with the same next words, the first with each surroundings is left. All windows
+   around these are hashed and sorted, and each that equals the one before it is a repeat.
 
 Rows are dealt out by ranges of the whole sort key, so that a passage in very many
-documents spreads over many tasks, and each place is compared with one neighbour only.
+documents spreads over many tasks, and each row is compared with its neighbours only.
 """
 
 from __future__ import annotations
@@ -29,19 +33,24 @@ SPREAD = 25
 PREFIX = PASSAGE - SPREAD + 1
 GRAM = 4
 
-_NEIGHBOURS = "kind string, part int, code long, doc_id long, at int, copy_of long, copy_at int"
-_RUNS = "doc_id long, start int, end int, copy_of long, copy_at int, before binary, after binary"
+_PLACES = "code long, around long, doc_id long, start int, end int"
 _SPANS = "doc_id long, start int, end int, copy_of long"
+_NEIGHBOURS = "kind string, part int, code long, doc_id long, at int, copy_of long, copy_at int"
+_PASSAGES = "doc_id long, start int, end int, n_words int, copy_of long"
 
 
-def _span_codes(code: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every ``size`` words in a row."""
+def _codes(code: np.ndarray, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+    """Hash of the words from each ``start`` up to its ``end``."""
     n = len(code)
-    if n < size:
-        return np.zeros(0, dtype=np.uint64)
     power, inverse = _powers(1 << max(21, n.bit_length()))
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(code * power[:n])))
-    return mix((total[size:] - total[:-size]) * inverse[: n - size + 1])
+    return mix((total[end] - total[start]) * inverse[start])
+
+
+def _span_codes(code: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every ``size`` words in a row."""
+    n = len(code)
+    return _codes(code, slice(0, n - size + 1), slice(size, n + 1)) if n >= size else np.zeros(0, dtype=np.uint64)
 
 
 def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -53,34 +62,102 @@ def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return pick(out[: len(values) - size + 1], out[size - width :]) if width < size else out
 
 
-def _places(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, word number and hash of the next ``PREFIX`` words of each minimiser."""
+def _places(words: Words) -> tuple[np.ndarray, ...]:
+    """Minimisers: hashes of the next ``PREFIX`` words and of the surroundings, text, and edges of the surroundings.
+
+    The surroundings are all windows of ``PASSAGE`` words that hold the next ``PREFIX`` words.
+    """
     code = words.code
-    none = np.zeros(0, dtype=np.int64)
     if len(code) < PASSAGE:
-        return none, none, none
+        return (np.zeros(0, dtype=np.int64),) * 5
     gram = _span_codes(code, GRAM)
     lowest = _sliding(gram, SPREAD, np.minimum)
     edge = np.zeros(SPREAD - 1, dtype=np.uint64)
     chosen = np.flatnonzero(_sliding(np.concatenate((edge, lowest, edge)), SPREAD, np.maximum) == gram)
     text = np.searchsorted(words.first, chosen, side="right") - 1
-    inside = chosen + PREFIX <= words.first[text + 1]
-    chosen, text = chosen[inside], text[inside]
-    return text, chosen - words.first[text], _span_codes(code, PREFIX)[chosen].view(np.int64)
+    start = np.maximum(chosen - (PASSAGE - PREFIX), words.first[text])
+    end = np.minimum(chosen + PASSAGE, words.first[text + 1])
+    fits = (chosen + PREFIX <= end) & (end - start >= PASSAGE)
+    chosen, text, start, end = chosen[fits], text[fits], start[fits], end[fits]
+    first = words.first[text]
+    return _codes(code, chosen, chosen + PREFIX).view(np.int64), _codes(code, start, end).view(np.int64), text, start - first, end - first
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _all_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id")
         for i, _, data, offsets in chunks(batch.column("text")):
-            text, at, code = _places(find_words(data, offsets))
+            code, around, text, start, end = _places(find_words(data, offsets))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(code), ids.take(pa.array(text + i)), pa.array(at.astype(np.int32))], names=["code", "doc_id", "at"]
+                [
+                    pa.array(code), pa.array(around), ids.take(pa.array(text + i)),
+                    pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)),
+                ],
+                names=["code", "around", "doc_id", "start", "end"],
+            )
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Surroundings with an earlier copy, and without ``copy_of`` those whose windows are to be compared.
+
+    The latter are the first of their kind where others share the ``PREFIX`` words. The first
+    and last of a sorted part are always among them, since the parts beside it are not seen.
+    """
+
+    def rows(own: np.ndarray, copy_of: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(own[2]), pa.array(own[3].astype(np.int32)), pa.array(own[4].astype(np.int32)), copy_of],
+            names=["doc_id", "start", "end", "copy_of"],
+        )
+
+    def to_compare(own: np.ndarray) -> pa.RecordBatch:
+        return rows(own, pa.nulls(own.shape[1], pa.int64()))
+
+    last = kind = None
+    shared = True
+    for batch in batches:
+        own = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("code", "around", "doc_id", "start", "end")])
+        if not own.shape[1]:
+            continue
+        if last is None:
+            last = kind = own[:, :1]
+        before = np.concatenate((last, own[:, :-1]), axis=1)
+        new = (own[:2] != before[:2]).any(axis=0)
+        copied = ~new & (own[2:4] != before[2:4]).any(axis=0)
+        yield rows(own[:, copied], pa.array(before[2, copied]))
+        kinds = np.concatenate((kind, own[:, new]), axis=1)
+        alike = kinds[0, 1:] == kinds[0, :-1]
+        wanted = np.concatenate(([shared], alike)) | np.concatenate((alike, [False]))
+        yield to_compare(kinds[:, :-1][:, wanted[:-1]])
+        last, kind, shared = own[:, -1:], kinds[:, -1:], bool(wanted[-1])
+    if kind is not None:
+        yield to_compare(kind)
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of ``PASSAGE`` words within the given surroundings, once."""
+    for batch in batches:
+        ids, around = batch.column("doc_id"), batch.column("around")
+        for i, j, data, offsets in chunks(batch.column("text")):
+            words = find_words(data, offsets)
+            own = around.slice(i, j - i)
+            first = np.repeat(words.first[:-1], own.value_lengths().to_numpy())
+            start, end = (own.flatten().field(k).to_numpy() + first for k in ("start", "end"))
+            n = len(words.code) + 1
+            inside = np.cumsum(np.bincount(start, minlength=n) - np.bincount(end - PASSAGE + 1, minlength=n))
+            at = np.flatnonzero(inside)
+            text = np.searchsorted(words.first, at, side="right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(_codes(words.code, at, at + PASSAGE).view(np.int64)), ids.take(pa.array(text + i)),
+                    pa.array((at - words.first[text]).astype(np.int32)),
+                ],
+                names=["code", "doc_id", "at"],
             )
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Suffixes equal to the one before them, and the first and last suffix of this sorted part."""
+    """Windows equal to the one before them, and the first and last window of this sorted part."""
     part, last = TaskContext.get().partitionId(), None
 
     def rows(kind: str, own: np.ndarray, before: np.ndarray) -> pa.RecordBatch:
@@ -108,13 +185,13 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows("last", last, last)
 
 
-def _repeats(suffixes: DataFrame) -> DataFrame:
-    """Suffixes with the earlier neighbour that starts with the same words."""
+def _repeats(windows: DataFrame) -> DataFrame:
+    """Windows with an earlier copy, and where that is."""
     order = ["code", "doc_id", "at"]
     found = written(
-        suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, _NEIGHBOURS), "neighbours"
+        windows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, _NEIGHBOURS), "neighbours"
     )
-    # The first suffix of a part has its neighbour at the end of the part before it.
+    # The first window of a part has its neighbour at the end of the part before it.
     ends = found.where("kind = 'last'").select("code", F.struct("part", "doc_id", "at").alias("e"))
     across = (
         found.where("kind = 'first'")
@@ -127,61 +204,24 @@ def _repeats(suffixes: DataFrame) -> DataFrame:
     return found.where("kind = 'repeat'").select("doc_id", "at", "copy_of", "copy_at").unionByName(across)
 
 
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the repeated places of a document that lie in step with the same copy.
-
-    Each run comes with the hashes of the words on both sides of it.
-    """
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the spans of each document that touch or overlap."""
     for batch in batches:
-        out = []
-        for row in range(batch.num_rows):
-            doc_id = batch.column("doc_id")[row].as_py()
-            code = find_words(*text_bytes(batch.column("text").slice(row, 1))).code
-            found = batch.column("places")[row].values
-            at, copy_of, copy_at = (found.field(k).to_numpy().astype(np.int64) for k in ("at", "copy_of", "copy_at"))
-            order = np.lexsort((at, at - copy_at, copy_of))
-            at, copy_of, copy_at = at[order], copy_of[order], copy_at[order]
-            new = np.ones(len(at), dtype=bool)
-            new[1:] = (copy_of[1:] != copy_of[:-1]) | (at[1:] - copy_at[1:] != at[:-1] - copy_at[:-1]) | (at[1:] > at[:-1] + PREFIX)
-            begin = np.flatnonzero(new)
-            for a, b in zip(begin, np.append(begin[1:], len(at))):
-                start, end = int(at[a]), int(at[b - 1]) + PREFIX
-                out.append(
-                    (doc_id, start, end, int(copy_of[a]), int(copy_at[a]),
-                     code[max(0, start - SPREAD) : start].tobytes(), code[end : end + SPREAD].tobytes())
-                )
-        columns = zip(*out) if out else [[]] * 7
-        types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-        names = ["doc_id", "start", "end", "copy_of", "copy_at", "before", "after"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
-
-
-def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the common beginning."""
-    n = min(len(a), len(b))
-    differ = np.flatnonzero(a[:n] != b[:n])
-    return int(differ[0]) if len(differ) else n
-
-
-def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Extend runs to the left and right as far as the words equal those of the copy."""
-    for batch in batches:
-        out = []
-        for row in range(batch.num_rows):
-            copy_of = batch.column("doc_id")[row].as_py()
-            code = find_words(*text_bytes(batch.column("text").slice(row, 1))).code
-            for run in batch.column("runs")[row].as_py():
-                before = np.frombuffer(run["before"], dtype=np.uint64)
-                after = np.frombuffer(run["after"], dtype=np.uint64)
-                start, end = run["copy_at"], run["copy_at"] + run["end"] - run["start"]
-                left = _agreeing(before[::-1], code[max(0, start - SPREAD) : start][::-1])
-                right = _agreeing(after, code[end : end + SPREAD])
-                out.append((run["doc_id"], run["start"] - left, run["end"] + right, copy_of))
-        columns = zip(*out) if out else [[]] * 4
-        types = [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+        spans = batch.column("spans")
+        row = np.repeat(np.arange(batch.num_rows), spans.value_lengths().to_numpy())
+        start, end, copy_of = (spans.flatten().field(k).to_numpy().astype(np.int64) for k in ("start", "end", "copy_of"))
+        order = np.lexsort((copy_of, start, row))
+        row, start, end, copy_of = row[order], start[order], end[order], copy_of[order]
+        reach = np.maximum.accumulate((row << 32) + end)
+        begin = np.flatnonzero(np.concatenate(([True], (row[1:] << 32) + start[1:] > reach[:-1]))[: len(row)])
+        start = start[begin]
+        end = reach[np.append(begin[1:], len(row))[: len(begin)] - 1] - (row[begin] << 32)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "start", "end", "copy_of"]
+            [
+                batch.column("doc_id").take(pa.array(row[begin])), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)),
+                pa.array((end - start).astype(np.int32)), pa.array(copy_of[begin]),
+            ],
+            names=["doc_id", "start", "end", "n_words", "copy_of"],
         )
 
 
@@ -189,30 +229,27 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of ``docs (doc_id, text)`` that also stand earlier in the corpus.
 
     One row for each: ``doc_id, start, end`` (word numbers, the end not included),
-    ``n_words`` and ``copy_of``, a document that has an earlier copy (possibly the same
-    one). Documents are ordered by ``doc_id``, so the first copy of a passage is never
-    listed. Passages have at least ``PASSAGE`` words; repeats of at least ``PREFIX`` words
-    that touch or overlap make one passage. Null and short texts have none.
+    ``n_words`` and ``copy_of``, a document that has an earlier copy of its first
+    ``PASSAGE`` words (possibly the same one). Documents are ordered by ``doc_id``, so the
+    first copy of a passage is never listed. A word is in a passage exactly if it lies in
+    ``PASSAGE`` words in a row that occur earlier; passages that touch or overlap make one.
+    Null and short texts have none.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    suffixes = written(docs.mapInArrow(_suffixes, "code long, doc_id long, at int"), "suffixes")
-    places = _repeats(suffixes).groupBy("doc_id").agg(F.collect_list(F.struct("at", "copy_of", "copy_at")).alias("places"))
-    runs = written(docs.join(places, "doc_id").mapInArrow(_runs, _RUNS), "runs")
-    wanted = runs.groupBy(F.col("copy_of").alias("copy")).agg(
-        F.collect_list(F.struct("doc_id", "start", "end", "copy_at", "before", "after")).alias("runs")
+    places = written(docs.mapInArrow(_all_places, _PLACES), "places")
+    order = ["code", "around", "doc_id", "start"]
+    around = written(
+        places.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_surroundings, _SPANS), "surroundings"
     )
-    spans = docs.join(wanted.withColumnRenamed("copy", "doc_id"), "doc_id").mapInArrow(_extended, _SPANS)
-    merge = """aggregate(sort_array(spans), cast(array() as array<struct<start:int,end:int,copy_of:bigint>>), (done, x) ->
-        if(size(done) > 0 and x.start <= element_at(done, -1).end,
-           concat(slice(done, 1, size(done) - 1), array(named_struct('start', element_at(done, -1).start,
-                  'end', greatest(element_at(done, -1).end, x.end), 'copy_of', element_at(done, -1).copy_of))),
-           concat(done, array(x))))"""
+    compared = around.where("copy_of is null").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("around"))
+    windows = written(docs.join(compared, "doc_id").mapInArrow(_windows, "code long, doc_id long, at int"), "windows")
+    repeats = _repeats(windows).select("doc_id", F.col("at").alias("start"), (F.col("at") + PASSAGE).alias("end"), "copy_of")
     return (
-        spans.groupBy("doc_id")
+        around.where("copy_of is not null")
+        .unionByName(repeats)
+        .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end", "copy_of")).alias("spans"))
-        .select("doc_id", F.explode(F.expr(merge)).alias("x"))
-        .select("doc_id", "x.start", "x.end", (F.col("x.end") - F.col("x.start")).alias("n_words"), "x.copy_of")
-        .where(F.col("n_words") >= PASSAGE)
+        .mapInArrow(_merged, _PASSAGES)
     )
 
 

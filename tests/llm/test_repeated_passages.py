@@ -53,3 +53,15 @@ def test_one_word_repeated_and_empty_table(spark):
     df = spark.createDataFrame([(1, "so " * 20000, 1, "x", 2)], SCHEMA)
     assert len(without_repeats(df).first().text.split()) < 2 * PASSAGE
     assert without_repeats(df.where("false")).count() == 0
+
+
+def test_copies_around_a_core_that_a_third_document_shares(spark):
+    rng = random.Random(5)
+    rows = []
+    for case in range(40):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(60)]
+        middle = [f"x{case}", *words[7:52], f"y{case}"]
+        rows += [(3 * case + k, " ".join(w)) for k, w in enumerate((words, middle, words))]
+    df = spark.createDataFrame([(d, t, 1, "x", 2) for d, t in rows], SCHEMA)
+    found = {(r.doc_id, r.start, r.end, r.copy_of) for r in repeated_passages(df).collect()}
+    assert found == {(3 * case + 2, 0, 60, 3 * case) for case in range(40)}
