@@ -1,7 +1,7 @@
 import random
 from collections import defaultdict
 
-from fundlake.llm.repeated_passages import PASSAGE, PREFIX, repeated_passages, without_repeats
+from fundlake.llm.repeated_passages import PASSAGE, repeated_passages, without_repeats
 
 SCHEMA = "doc_id long, text string, start int, spans string, n_words int"
 
@@ -37,9 +37,9 @@ def test_finds_every_repeated_passage_and_nothing_else(spark):
     for r in repeated_passages(df).collect():
         assert r.n_words == r.end - r.start >= PASSAGE and r.copy_of <= r.doc_id
         found[r.doc_id].update(range(r.start, r.end))
-    must, may = earlier_windows(rows, PASSAGE), earlier_windows(rows, PREFIX)
+    want = earlier_windows(rows, PASSAGE)
     for doc_id, _ in rows:
-        assert must[doc_id] <= found[doc_id] <= may[doc_id], doc_id
+        assert found[doc_id] == want[doc_id], doc_id
     left = {r.doc_id: r for r in without_repeats(df).collect()}
     assert len(left) == len(rows)
     for doc_id, text in rows:
@@ -65,3 +65,14 @@ def test_copies_around_a_core_that_a_third_document_shares(spark):
     df = spark.createDataFrame([(d, t, 1, "x", 2) for d, t in rows], SCHEMA)
     found = {(r.doc_id, r.start, r.end, r.copy_of) for r in repeated_passages(df).collect()}
     assert found == {(3 * case + 2, 0, 60, 3 * case) for case in range(40)}
+
+
+def test_adjoining_short_phrases_are_no_passage(spark):
+    rows = []
+    for case in range(20):
+        first, second = ([f"{x}{case}-{i}" for i in range(PASSAGE - 1)] for x in "ab")
+        rows += [first + [f"c{case}"] * 9, second + [f"d{case}"] * 9, first + second]
+    rows = [(i, " ".join(words)) for i, words in enumerate(rows)]
+    df = spark.createDataFrame([(d, t, 1, "x", 2) for d, t in rows], SCHEMA)
+    assert repeated_passages(df).count() == 0
+    assert {(r.doc_id, r.text) for r in without_repeats(df).collect()} == set(rows)
