@@ -19,8 +19,15 @@ from fundlake.llm.storage import read_documents, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop texts without a language, and fill in ``lang`` where it is missing."""
-    found = identify_languages(docs, fit_language_filters(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Drop texts without a language, and fill in ``lang`` where it is missing.
+
+    If no text is labelled, there is nothing to learn languages from: all texts with a letter
+    are kept, and ``lang`` stays null.
+    """
+    filters = fit_language_filters(docs)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, filters).where(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

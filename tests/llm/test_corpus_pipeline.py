@@ -26,3 +26,10 @@ def test_odd_tables(spark):
         for name, stage in corpus_pipeline.STAGES:
             docs = corpus_pipeline.written(stage(spark, docs, ""), name)
         assert {r.doc_id for r in docs.collect()} <= ({3} if not empty else set())
+
+
+def test_unlabelled_texts_are_kept(spark):
+    texts = [None, "", " 12 !", "some words", "漢字"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert {(r.doc_id, r.text, r.lang) for r in kept} == {(3, "some words", None), (4, "漢字", None)}
