@@ -4,7 +4,8 @@ A logistic regression on hashed words and word pairs learns from known notices,
 stand and cut, joined or surrounded by words of the corpus, and from paragraphs of the
 corpus as the class of text without a licence. Its probabilities are calibrated on held-out
 paragraphs. A prediction counts only if the paragraph also shares enough word pairs with a
-notice of that family.
+notice of that family. Notices inside longer paragraphs are looked for by their word pairs,
+and the words there are classified on their own.
 """
 
 from __future__ import annotations
@@ -69,6 +70,10 @@ VARIANTS = 60
 EPOCHS = 12
 #: Share of a paragraph's or a notice's word pairs, whichever has fewer, that must agree.
 LEAST_OVERLAP = 0.5
+#: Share of a notice's word pairs that must stand together inside a longer paragraph.
+LEAST_INSIDE = 0.75
+#: Longer paragraphs can hold several notices.
+LONG_WORDS = 8 + max(len(n.split()) for family in NOTICES.values() for n in family)
 
 _FOUND = "doc_id long, paragraph int, family string, probability double, overlap double"
 
@@ -204,12 +209,28 @@ def fit_licences(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LicenceMode
     return train(sorted(r.line for r in rows.orderBy(F.xxhash64("line"), "line").limit(SAMPLE_PARAGRAPHS).collect()))
 
 
+def _candidates(pairs: np.ndarray, line: np.ndarray, notices: list[set[int]]) -> Iterator[tuple[int, int]]:
+    """Ranges of word pairs, each within a line, that may hold a notice."""
+    known = [np.array(sorted(n), dtype=np.uint64) for n in notices]
+    maybe = np.zeros(FEATURES, dtype=bool)
+    maybe[np.concatenate(known) % np.uint64(FEATURES)] = True
+    hits = np.flatnonzero(maybe[pairs % np.uint64(FEATURES)])
+    found = set()
+    for n in known:
+        at = hits[np.isin(pairs[hits], n)]
+        start = at[np.searchsorted(at, at + len(n)) - np.arange(len(at)) >= LEAST_INSIDE * len(n)]
+        end = np.minimum(start + len(n), np.searchsorted(line, line[start], side="right"))
+        found |= set(zip(start.tolist(), end.tolist()))
+    yield from sorted(found)
+
+
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    """Licence notices in ``docs (doc_id, text)``, one row for each line that is one.
+    """Licence notices in ``docs (doc_id, text)``, one row for each line and family found in it.
 
     ``doc_id, paragraph`` (line number from 0), ``family``, its ``probability``, and
     ``overlap``, the share of word pairs in common with the nearest notice of that family.
-    Null and empty texts have none.
+    Both are those of the notice alone where it stands inside a longer line. Null and empty
+    texts have none.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,12 +243,36 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
                 p = model.probabilities(code, line, len(text))
                 family = p.argmax(axis=1)
                 begin = np.searchsorted(line, np.arange(len(text) + 1))
+                found = {}
                 for k in np.flatnonzero((family < len(NOTICES)) & (begin[1:] > begin[:-1])):
                     own = slice(begin[k], begin[k + 1])
                     pairs = set(code[own][pair[own]].tolist())
                     overlap = max(len(pairs & n) / max(1, min(len(pairs), len(n))) for n in notices[family[k]])
                     if overlap >= LEAST_OVERLAP:
-                        out.append((int(ids[i + text[k]]), int(number[k]), model.families[family[k]], float(p[k, family[k]]), overlap))
+                        found[int(k), int(family[k])] = float(p[k, family[k]]), overlap
+                whole = {k for k, _ in found}
+                words, pairs, of = code[~pair], code[pair], line[pair]
+                first_word, first_pair = np.searchsorted(line[~pair], of), np.searchsorted(of, of)
+                inside = []
+                for a, b in _candidates(pairs, of, [n for family in notices for n in family]):
+                    k = int(of[a])
+                    if k in whole and begin[k + 1] - begin[k] < 2 * LONG_WORDS:
+                        continue
+                    w = first_word[a] + a - first_pair[a]
+                    own = np.concatenate((words[w : w + b - a + 1], pairs[a:b]))
+                    q = model.probabilities(own, np.zeros(len(own), dtype=np.int64), 1)[0]
+                    best = int(q.argmax())
+                    if best < len(NOTICES):
+                        overlap = max(len(n.intersection(pairs[a:b].tolist())) / len(n) for n in notices[best])
+                        if overlap >= LEAST_INSIDE:
+                            inside.append((overlap, float(q[best]), a, b, k, best))
+                taken = {}
+                for overlap, probability, a, b, k, best in sorted(inside, reverse=True):
+                    # Notices of different families can be alike: the words of one count once.
+                    if all(b <= c or d <= a for c, d in taken.setdefault(k, [])):
+                        taken[k].append((a, b))
+                        found.setdefault((k, best), (probability, overlap))
+                out += [(int(ids[i + text[k]]), int(number[k]), model.families[f], *found[k, f]) for k, f in sorted(found)]
             types = [pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 5, types)],

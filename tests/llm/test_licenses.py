@@ -25,3 +25,13 @@ def test_known_notices_and_odd_rows(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in got} == {(i, 2, f) for i, (_, f) in enumerate(rows) if f}
     assert all(0 < r.probability <= 1 and r.overlap >= 0.5 for r in got)
     assert find_licences(df.where("false"), fit_licences(df.where("false"))).count() == 0
+
+
+def test_notices_inside_long_lines(spark):
+    plain = [f"word{i % 97}" for i in range(500)]
+    rows = [(" ".join([*plain[:250], n, *plain[250:]]), {f}) for f, notices in NOTICES.items() for n in notices]
+    rows += [(" ".join([*plain[:9], NOTICES["mit"][0], *plain, NOTICES["apache"][0], "end"]), {"mit", "apache"})]
+    rows += [(" ".join([*plain, "released under the name of another"]), set())]
+    df = spark.createDataFrame([(i, t, None, "x") for i, (t, _) in enumerate(rows)], SCHEMA)
+    got = {(r.doc_id, r.paragraph, r.family) for r in find_licences(df, fit_licences(df)).collect()}
+    assert got == {(i, 0, f) for i, (_, families) in enumerate(rows) for f in families}
