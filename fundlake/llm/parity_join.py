@@ -190,17 +190,10 @@ def _entries(shared: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _may_link(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose sketches differ in no more places than linked sets can."""
-    left = classes.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("sketch").alias("sketch_a"))
-    right = classes.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b"))
-    apart = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .where(apart * (WHOLE + SHARE) <= (F.col("n_a") + F.col("n_b")) * (WHOLE - SHARE))
-        .select("a", "b")
-    )
+def _may_link(n_a: str, n_b: str, sketch_a: str, sketch_b: str) -> str:
+    """Whether two sketches differ in no more places than those of linked sets can."""
+    apart = " + ".join(f"bit_count({sketch_a}[{i}] ^ {sketch_b}[{i}])" for i in range(SKETCH_BITS // 64))
+    return f"({apart}) * {WHOLE + SHARE} <= ({n_a} + {n_b}) * {WHOLE - SHARE}"
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -220,20 +213,30 @@ def _size_fits(a: str, b: str) -> str:
     return f"{WHOLE} * least({a}, {b}) >= {SHARE} * greatest({a}, {b})"
 
 
-def _pairs_with_typical(entries: DataFrame) -> DataFrame:
-    """Each class with the most typical one of every part that it has entered."""
+def _pairs_with_typical(entries: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each class with the most typical one of every part that it has entered, if they may be linked."""
     typical = entries.groupBy("key").agg(F.max(F.struct("common", "doc_id", "n_shingles")).alias("t"), F.count("*").alias("n"))
     typical = written(typical.where("n > 1").select("key", "t"), "typical-members")
-    return (
+    pairs = (
         entries.join(typical, "key")
         .where(f"doc_id <> t.doc_id and {_size_fits('n_shingles', 't.n_shingles')}")
-        .select(F.col("doc_id").alias("a"), F.col("t.doc_id").alias("b"))
+        .select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("t.doc_id").alias("b"), F.col("t.n_shingles").alias("n_b"))
         .distinct()
     )
+    return (
+        written(pairs, "typical-pairs")
+        .join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
+        .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
+        .where(_may_link("n_a", "n_b", "sketch_a", "sketch_b"))
+        .select("a", "b")
+    )
 
 
-def _pairs_across(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """Classes of different groups that still have a part in common."""
+def _pairs_across(entries: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Classes of different groups that still have a part in common and may be linked.
+
+    Sketches are compared where the classes meet, so that only likely pairs leave the join.
+    """
     grouped = entries.join(groups, "doc_id", "left").select("key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     grouped = written(grouped, "grouped-entries")
     largest = (
@@ -244,13 +247,15 @@ def _pairs_across(entries: DataFrame, groups: DataFrame) -> DataFrame:
         .where("groups > 1")
         .select("key", F.col("t.component").alias("largest"))
     )
-    mixed = written(grouped.join(written(largest, "largest-groups"), "key"), "mixed-entries")
+    mixed = grouped.join(written(largest, "largest-groups"), "key").join(sketches, "doc_id")
+    mixed = written(mixed.select("key", "doc_id", "n_shingles", "component", "largest", "sketch"), "mixed-entries")
     outside = mixed.where("component <> largest").select(
-        "key", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("of_a")
+        "key", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("of_a"), F.col("sketch").alias("sketch_a")
     )
     return (
         outside.join(mixed, "key")
-        .where(f"component <> of_a and (component = largest or a < doc_id) and {_size_fits('n_shingles', 'n_a')}")
+        .where("component <> of_a and (component = largest or a < doc_id)")
+        .where(f"{_size_fits('n_shingles', 'n_a')} and {_may_link('n_shingles', 'n_a', 'sketch', 'sketch_a')}")
         .select("a", F.col("doc_id").alias("b"))
         .distinct()
     )
@@ -274,9 +279,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     entries = written(_entries(written(_shared_parts(docs), "shared-parts"), classes), "part-entries")
     sets = docs.join(entries.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<long>")
     sets = written(sets, "shingle-sets")
-    near = written(_may_link(written(_pairs_with_typical(entries), "typical-pairs"), classes), "likely-pairs")
+    sketches = classes.select("doc_id", "sketch")
+    near = written(_pairs_with_typical(entries, sketches), "likely-pairs")
     groups = written(connected_components(written(_linked(near, sets), "typical-links")).withColumnRenamed("node", "doc_id"), "groups")
-    across = written(_may_link(written(_pairs_across(entries, groups), "pairs-across"), classes), "likely-pairs")
+    across = written(_pairs_across(entries, groups, sketches), "pairs-across")
     links = groups.select(F.col("doc_id").alias("a"), F.col("component").alias("b")).unionByName(_linked(across, sets))
     components = connected_components(links).withColumnRenamed("node", "class_id")
     of_class = written(
