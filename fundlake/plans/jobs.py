@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fundlake import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from fundlake.operators import analytics as A
 from fundlake.operators import history as H
+from fundlake.operators import performance as PF
 from fundlake.operators import producers as P
 from fundlake.operators import quality as Q
 from fundlake.operators.versions import current_rows as collapse_versions
@@ -439,3 +440,21 @@ def holdings_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fund_metadata_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.fund_metadata_history(read_table(spark, source_dir, "fund_metadata"))
+
+
+# Gains and returns ------------------------------------------------------------------------------
+def realized_gains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return PF.realized_gains(FundModels(spark, source_dir).stg_transactions)
+
+
+def account_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return PF.account_returns(FundModels(spark, source_dir).stg_account_balances)
+
+
+def manager_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return PF.manager_attribution(FundModels(spark, source_dir).stg_nav_data, read_table(spark, source_dir, "funds"))
+
+
+def nav_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = FundModels(spark, source_dir)
+    return PF.nav_restatements(m.nav_landed, m.stg_nav_data, m.current("funds"), m.stg_transactions)
