@@ -19,6 +19,7 @@ from fundlake.operators import history as H
 from fundlake.operators import performance as PF
 from fundlake.operators import producers as P
 from fundlake.operators import quality as Q
+from fundlake.operators.keyed_load import KeyedTables
 from fundlake.operators.versions import current_rows as collapse_versions
 from fundlake.plans.models import FundModels
 from fundlake.session import work_dir
@@ -295,6 +296,11 @@ def insert_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.insert_if_absent(target, inv.where(F.col("extract_date") >= split), "investor_id")
 
 
+def load_keyed_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all current source rows under the source's keys; returns the counts per table."""
+    return KeyedTables(spark, work_dir(spark, "keyed_tables"), EXTRACT_KEYS).load(_current(spark, source_dir))
+
+
 # Consumer entitlements of the default masked copy: a retail analytics consumer sees retail investors.
 DEFAULT_ENTITLEMENTS = [("retail_analytics", "RETAIL")]
 
@@ -362,6 +368,12 @@ def incremental_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(sources["fund_transactions"][0].schema).parquet(f"{d}/fund_transactions")
 
 
+def extract_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All six-hourly extract runs over the source's history, written into a new log; returns the audit."""
+    sources = {t: (read_table(spark, source_dir, t), k) for t, k in EXTRACT_KEYS.items()}
+    return X.replay_extracts(spark, sources, work_dir(spark, "extract_runs"))
+
+
 def extract_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.extract_watermarks({t: read_table(spark, source_dir, t) for t in EXTRACT_TABLES})
 

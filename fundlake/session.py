@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+#: Where a local session without spark.checkpoint.dir keeps its work; Spark does not let that setting change.
+LOCAL_WORK_DIR = "spark.fundlake.local.work.dir"
+
 
 def build_session(master: str | None = None, app_name: str = "fundlake", conf: dict | None = None) -> SparkSession:
     """A session with the recommended settings; extra ``conf`` entries win."""
@@ -38,10 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to shared storage. Only a local session falls
-    back to a fresh temporary folder, which it then records in the setting.
+    back to a fresh temporary folder, which it then keeps in a setting of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or spark.conf.get(LOCAL_WORK_DIR, None)
     )
     if root:
         return root.rstrip("/")
@@ -49,7 +54,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
     root = tempfile.mkdtemp(prefix="fundlake-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    spark.conf.set(LOCAL_WORK_DIR, root)
     return root
 
 

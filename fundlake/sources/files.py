@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -46,6 +49,47 @@ def move_new(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def write_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file unless ``path`` exists. It appears whole, or not at all."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        return False
+    part = f"{path}.{uuid.uuid4().hex}"
+    _, q = _fs(spark, part)
+    out = fs.create(q, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    # Unlike FileSystem.rename, this never replaces a file, whatever the store.
+    jvm = spark._jvm
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration()).rename(q, p, options)
+        return True
+    except Py4JJavaError as e:
+        fs.delete(q, False)
+        if "FileAlreadyExistsException" in e.java_exception.getClass().getName():
+            return False
+        raise
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Text of a small file, or None if there is none."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def modified(spark: SparkSession, path: str) -> float:
+    """Modification time in seconds since 1970."""
+    fs, p = _fs(spark, path)
+    return fs.getFileStatus(p).getModificationTime() / 1000
+
+
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     fs, p = _fs(spark, path)
     fs.setTimes(p, int(epoch_millis), -1)

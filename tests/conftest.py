@@ -19,10 +19,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="fundlake-test-"),
         },
     )
-    if not (s.conf.get("spark.checkpoint.dir", None)):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="fundlake-test-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
