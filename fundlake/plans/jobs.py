@@ -28,6 +28,7 @@ from fundlake.sources import files
 from fundlake.sources.tables import EXTRACT_KEYS, EXTRACT_TABLES, FEED_TABLES, read_table, with_feed_lineage
 from fundlake.streaming import changes as CH
 from fundlake.streaming import ingest as IN
+from fundlake.streaming.accounts import PARTS, LiveAccounts
 
 
 def _model(name: str):
@@ -400,6 +401,16 @@ def change_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{d}/fund_transactions")
 
 
+def live_account_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each account's activity, holdings and balance after reading the three change streams."""
+    d = work_dir(spark, "live_accounts")
+    live = LiveAccounts(spark, f"{d}/state", {t: read_table(spark, source_dir, t).schema for t in PARTS})
+    for table in PARTS:
+        changes = CH.change_stream(_table_stream(spark, source_dir, table))
+        IN.run_available_now(live.stream(table, changes, f"{d}/checkpoint/{table}"))
+    return live.read()
+
+
 def pending_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Changes waiting since 2026-01-25 in the transaction, holding and balance logs."""
     tables = {t: read_table(spark, source_dir, t) for t in ("fund_transactions", "fund_holdings", "account_balances")}

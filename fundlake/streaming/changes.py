@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from fundlake.functions import as_date
 from fundlake.operators import intermediate as I
@@ -21,8 +21,7 @@ from fundlake.operators import staging as S
 from fundlake.operators import star as M
 from fundlake.operators.versions import current_rows
 from fundlake.session import ensure_checkpoint_dir
-from fundlake.sources import files
-from fundlake.streaming.current import CurrentRowsStore
+from fundlake.streaming.current import CurrentRowsStore, KeyedLog
 
 
 def change_stream(table_stream: DataFrame) -> DataFrame:
@@ -72,20 +71,16 @@ class IncrementalRefresh:
 
     State, all Parquet under ``state_dir``:
 
-    - ``current``: the current raw version of every transaction, a
-      ``CurrentRowsStore`` bucketed by id, so a batch rewrites only the
-      buckets it touches;
-    - ``fact``: the transaction fact, partitioned by transaction date;
-    - ``daily``: the daily fund totals, partitioned by date.
-
-    A batch changes an id when it brings a newer version. The fact and the
-    totals are rebuilt only for the dates of the changed ids' old and new
-    versions, so a late transaction for an old date updates that date. Every
-    rebuilt partition is materialized with ``checkpoint()`` before it
-    overwrites its own source (dynamic partition overwrite). The current rows are
+    - ``current``: the current raw version of every transaction;
+    - ``fact``: the transaction fact, by transaction id;
+    - ``daily``: the daily fund totals, by date.
+
+    Each adds folders of changed rows that readers see whole, so what a batch writes grows with
+    the batch, and nothing is overwritten. A batch changes an id when it brings a newer version.
+    The facts of the changed ids are replaced, and the totals of the dates of their old and new
+    versions, so a late transaction for an old date updates that date. The current rows are
     saved last, so a batch that broke off anywhere is done again in full when it is
-    replayed, and one that had finished changes nothing. A rebuilt fact date keeps one marker row so that a
-    date whose transactions all left is still replaced.
+    replayed, and one that had finished changes nothing.
 
     ``models`` is a ``FundModels`` giving the other models as built. The
     lookups a batch needs (investor accounts, fund assignments, the fund and
@@ -93,15 +88,14 @@ class IncrementalRefresh:
     instead of being recomputed from the sources for every batch.
     """
 
-    def __init__(self, spark: SparkSession, models, state_dir: str, raw_schema: StructType, buckets: int = 64):
+    def __init__(self, spark: SparkSession, models, state_dir: str, raw_schema: StructType):
         self.spark = spark
         ensure_checkpoint_dir(spark)
         self.m = models
-        self.root = state_dir.rstrip("/")
-        self.current = CurrentRowsStore(spark, f"{self.root}/current", "transaction_id", raw_schema, buckets)
-        self.fact_schema = StructType(
-            list(models.fct_transactions.schema.fields) + [StructField("_marker", BooleanType())]
-        )
+        root = state_dir.rstrip("/")
+        self.current = CurrentRowsStore(spark, f"{root}/current", "transaction_id", raw_schema)
+        self.fact = KeyedLog(spark, f"{root}/fact", "transaction_id", models.fct_transactions.schema, "transaction_date")
+        self.daily = KeyedLog(spark, f"{root}/daily", "date", models.agg_daily_fund_performance.schema)
         self._lookups: dict[str, DataFrame] = {}
 
     def _lookup(self, name: str) -> DataFrame:
@@ -109,81 +103,33 @@ class IncrementalRefresh:
             self._lookups[name] = getattr(self.m, name).checkpoint(eager=True)
         return self._lookups[name]
 
-    @property
-    def fact_dir(self):
-        return f"{self.root}/fact"
-
-    @property
-    def daily_dir(self):
-        return f"{self.root}/daily"
-
-    def _write(self, df: DataFrame, path: str, partition: str):
-        # One file per partition value; AQE still splits a skewed value across tasks.
-        (
-            df.hint("rebalance", partition)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
-            .parquet(path)
-        )
-
-    def _empty_fact(self) -> DataFrame:
-        return self.m.fct_transactions.where(F.lit(False))
+    def _write(self, table: KeyedLog, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        table.replace(rows, keys)
 
     def initialize(self) -> None:
-        """Create the daily totals with no transactions; the state tables start empty."""
-        daily = R.agg_daily_fund_performance(
-            self.m.fct_daily_nav, self._empty_fact(), self.m.dim_funds, self.m.dim_dates, self.m.run_ts
-        )
-        daily.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(self.daily_dir)
-
-    def _read(self, path: str, schema) -> DataFrame:
-        if not files.exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        """Create the daily totals with no transactions; the other tables start empty."""
+        none = self.m.fct_transactions.where(F.lit(False))
+        self._write(self.daily, R.agg_daily_fund_performance(self.m.fct_daily_nav, none, self.m.dim_funds, self.m.dim_dates, self.m.run_ts))
 
     def read_fact(self) -> DataFrame:
-        f = self._read(self.fact_dir, self.fact_schema)
-        return f.where(~F.col("_marker")).drop("_marker").select(*self.m.fct_transactions.columns)
+        return self.fact.read()
 
     def read_daily(self) -> DataFrame:
-        return self.spark.read.parquet(self.daily_dir).select(*self.m.agg_daily_fund_performance.columns)
+        return self.daily.read()
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Fold one batch of raw transaction rows into the state, fact and totals."""
         c = F.col
         raw = batch.select(*[x for x in batch.columns if x != "change_type"])
         changed, previous, save = self.current.prepare(raw)
-        dates = [
-            r[0]
-            for r in changed.select("transaction_date").union(previous.select("transaction_date")).distinct().collect()
-            if r[0] is not None
-        ]
+        dates = [r[0] for r in changed.select("transaction_date").union(previous.select("transaction_date")).distinct().collect()]
         if not dates:
-            save()
             return
-        new_fact = self._fact_rows(changed)
-        kept = (
-            self._read(self.fact_dir, self.fact_schema)
-            .where(c("transaction_date").isin(dates) & ~c("_marker"))
-            .join(changed.select(c("transaction_id").alias("_cid")), c("transaction_id") == c("_cid"), "left_anti")
-            .drop("_marker")
-        )
-        markers = self._markers(dates)
-        rebuilt = (
-            kept.select(*new_fact.columns)
-            .unionByName(new_fact)
-            .withColumn("_marker", F.lit(False))
-            .unionByName(markers)
-            .checkpoint(eager=True)
-        )
-        self._write(rebuilt, self.fact_dir, "transaction_date")
+        self._write(self.fact, self._fact_rows(changed), changed)
         fact_days = self.read_fact().where(c("transaction_date").isin(dates))
         nav_days = self._lookup("fct_daily_nav").where(c("nav_date").isin(dates))
-        daily = R.agg_daily_fund_performance(
-            nav_days, fact_days, self._lookup("dim_funds"), self._lookup("dim_dates"), self.m.run_ts
-        ).checkpoint(eager=True)
-        self._write(daily, self.daily_dir, "date")
+        daily = R.agg_daily_fund_performance(nav_days, fact_days, self._lookup("dim_funds"), self._lookup("dim_dates"), self.m.run_ts)
+        self._write(self.daily, daily)
         save()
 
     def _fact_rows(self, raw_current: DataFrame) -> DataFrame:
@@ -196,15 +142,6 @@ class IncrementalRefresh:
             enriched, m.dim_investors, self._lookup("dim_funds"), self._lookup("dim_dates"), m.run_ts, conformed=True
         )
 
-    def _markers(self, dates) -> DataFrame:
-        template = self._empty_fact()
-        rows = self.spark.createDataFrame([(d,) for d in dates], "transaction_date date")
-        cols = [
-            (F.col("transaction_date") if f.name == "transaction_date" else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in template.schema.fields
-        ]
-        return rows.select(*cols).withColumn("_marker", F.lit(True))
-
     def stream(self, changes: DataFrame, checkpoint: str):
         """The streaming writer that applies each micro-batch."""
 

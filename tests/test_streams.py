@@ -200,7 +200,7 @@ def test_refresh_batch_cut_off_after_any_write_is_done_again(spark, odd, broken_
     d = fresh()
     tx = read_table(spark, odd, "fund_transactions")
     models = FundModels(spark, odd)
-    refresh = CH.IncrementalRefresh(spark, models, f"{d}/state", tx.schema, buckets=4)
+    refresh = CH.IncrementalRefresh(spark, models, f"{d}/state", tx.schema)
     refresh.initialize()
     batch, writes = tx.withColumn("change_type", F.lit("INSERT")), []
     plain, prepare = refresh._write, refresh.current.prepare
@@ -243,7 +243,7 @@ def test_incremental_refresh_equals_full_rebuild(spark, odd):
     tx = read_table(spark, odd, "fund_transactions")
     tx.withColumn("extract_month", F.date_format("extract_date", "yyyy-MM")).write.partitionBy("extract_month").parquet(f"{d}/landing")
     models = FundModels(spark, odd)
-    refresh = CH.IncrementalRefresh(spark, models, f"{d}/state", tx.schema, buckets=8)
+    refresh = CH.IncrementalRefresh(spark, models, f"{d}/state", tx.schema)
     refresh.initialize()
     changes = CH.change_stream(
         spark.readStream.schema(tx.schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
@@ -310,7 +310,7 @@ def test_current_rows_store_feeds_the_models(spark, odd):
     stores = {}
     for t in ("investors", "accounts", "fund_holdings"):
         log = read_table(spark, odd, t)
-        store = CurrentRowsStore(spark, f"{d}/{t}", EXTRACT_KEYS[t], log.schema, buckets=4)
+        store = CurrentRowsStore(spark, f"{d}/{t}", EXTRACT_KEYS[t], log.schema)
         for lo, hi in (("2000-01-01", "2025-01-01"), ("2025-01-01", "2100-01-01"), ("2000-01-01", "2100-01-01")):
             store.apply(log.where((F.col("extract_date") >= lo) & (F.col("extract_date") < hi)))
         assert rows_of_spark(store.read()) == rows_of_spark(current_rows(log, EXTRACT_KEYS[t]))
