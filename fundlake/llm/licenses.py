@@ -2,10 +2,11 @@
 
 A logistic regression on hashed words and word pairs learns from known notices, as they
 stand and cut, joined or surrounded by words of the corpus, and from paragraphs of the
-corpus as the class of text without a licence. Its probabilities are calibrated on held-out
-paragraphs. A prediction counts only if the paragraph also shares enough word pairs with a
-notice of that family. Notices inside longer paragraphs are looked for by their word pairs,
-and the words there are classified on their own.
+corpus and notices of other kinds as the class of text without a known licence. Its
+probabilities are calibrated on held-out paragraphs. A prediction counts only if the paragraph
+also shares enough word pairs with a notice of that family, among them those that no other
+family has. A paragraph can hold several notices: they are looked for by their word pairs, and
+the words there are classified on their own.
 """
 
 from __future__ import annotations
@@ -24,6 +25,11 @@ from fundlake.llm.words import chunks, find_words, mix
 
 #: Notices by which works are put under a licence, by family.
 NOTICES = {
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
@@ -42,6 +48,18 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "cc-by-nc-nd": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
+    "cc-by-nc-sa": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "cc-by-nd": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
     "cc-by-sa": [
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
@@ -49,8 +67,23 @@ NOTICES = {
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
+        "SPDX-License-Identifier: GPL-2.0-only",
+        "SPDX-License-Identifier: GPL-2.0-or-later",
+        "SPDX-License-Identifier: GPL-3.0-only",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "lgpl": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "SPDX-License-Identifier: LGPL-3.0-only",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ],
     "mit": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
@@ -61,6 +94,14 @@ NOTICES = {
         "SPDX-License-Identifier: MPL-2.0",
     ],
 }
+#: Notices of no family above.
+OTHER_NOTICES = [
+    "Released under the Proprietary License.",
+    "Licensed under a commercial license agreement.",
+    "This work is licensed under the terms agreed with its author.",
+    "SPDX-License-Identifier: NONE",
+    "All rights reserved.",
+]
 UNKNOWN = "unknown"
 
 SAMPLE_DOCUMENTS = 1_000
@@ -72,8 +113,6 @@ EPOCHS = 12
 LEAST_OVERLAP = 0.5
 #: Share of a notice's word pairs that must stand together inside a longer paragraph.
 LEAST_INSIDE = 0.75
-#: Longer paragraphs can hold several notices.
-LONG_WORDS = 8 + max(len(n.split()) for family in NOTICES.values() for n in family)
 
 _FOUND = "doc_id long, paragraph int, family string, probability double, overlap double"
 
@@ -134,10 +173,10 @@ def _training_texts(paragraphs: list[str], rng: np.random.Generator) -> tuple[li
                     own = [*around[:cut], *words, *around[cut:]]
                 texts.append(" ".join(own))
                 label.append(k)
-    known = [_pairs([n]) for family in NOTICES.values() for n in family]
-    for p in paragraphs:
+    known = [n for family in _templates() for n in family]
+    for p in [*OTHER_NOTICES * (VARIANTS // 3), *paragraphs]:
         own = _pairs([p])
-        if not any(len(own & k) >= LEAST_OVERLAP * min(len(own), len(k)) for k in known if own):
+        if not any(n.overlap(own) >= LEAST_OVERLAP for n in known):
             texts.append(p)
             label.append(len(NOTICES))
     return texts, np.array(label)
@@ -148,6 +187,30 @@ def _pairs(texts: list[str]) -> set[int]:
     return set(code[pair].tolist())
 
 
+@dataclass
+class Template:
+    """Word pairs of a notice, and those of them that no other family's notices have."""
+
+    pairs: set[int]
+    telling: set[int]
+
+    def overlap(self, pairs: set[int]) -> float:
+        """Share of word pairs in common, of a paragraph or of the notice, whichever has fewer.
+
+        It is 0 if most of the telling pairs are missing: the rest is common to many licences.
+        """
+        if 2 * len(pairs & self.telling) < min(len(self.telling), len(pairs)) or not pairs:
+            return 0.0
+        return len(pairs & self.pairs) / min(len(pairs), len(self.pairs))
+
+
+def _templates() -> list[list[Template]]:
+    """Templates of the notices, family by family."""
+    pairs = [[_pairs([n]) for n in family] for family in NOTICES.values()]
+    others = [set().union(*(n for j, family in enumerate(pairs) if j != i for n in family)) for i in range(len(pairs))]
+    return [[Template(n, n - other) for n in family] for family, other in zip(pairs, others)]
+
+
 def train(paragraphs: list[str], seed: int = 0) -> LicenceModel:
     """Fit the regression by stochastic gradients, then its sharpness on a fifth of the texts."""
     rng = np.random.default_rng(seed)
@@ -193,20 +256,11 @@ def _paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return edges, text, np.arange(len(text)) - first
 
 
-def _sample_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Up to eight lines of each document, spread over it, and up to 400 characters of each."""
-    for batch in batches:
-        out = []
-        for text in batch.column("text"):
-            lines = [line[:400] for line in (text.as_py() or "").split("\n") if line.strip()]
-            out += lines[:: max(1, len(lines) // 8)][:8]
-        yield pa.RecordBatch.from_arrays([pa.array(out, pa.string())], names=["line"])
-
-
-def fit_licences(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LicenceModel:
-    """Model from the known notices and from lines of about ``sample`` of the documents."""
-    rows = bounded_sample(docs.select("doc_id", "text"), sample).mapInArrow(_sample_lines, "line string")
-    return train(sorted(r.line for r in rows.orderBy(F.xxhash64("line"), "line").limit(SAMPLE_PARAGRAPHS).collect()))
+def fit_licences(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, paragraphs: int = SAMPLE_PARAGRAPHS) -> LicenceModel:
+    """Model from the known notices and from ``paragraphs`` of the lines of about ``sample`` documents."""
+    line = F.explode(F.split("text", "\n")).alias("line")
+    lines = bounded_sample(docs.select("doc_id", "text"), sample).select(line).where(F.trim("line") != "")
+    return train(sorted(r.line for r in lines.orderBy(F.xxhash64("line"), "line").limit(paragraphs).collect()))
 
 
 def _candidates(pairs: np.ndarray, line: np.ndarray, notices: list[set[int]]) -> Iterator[tuple[int, int]]:
@@ -234,7 +288,7 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        notices = [[_pairs([n]) for n in family] for family in NOTICES.values()]
+        notices = _templates()
         for batch in batches:
             ids, out = batch.column("doc_id").to_numpy(), []
             for i, _, data, offsets in chunks(batch.column("text")):
@@ -247,23 +301,21 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
                 for k in np.flatnonzero((family < len(NOTICES)) & (begin[1:] > begin[:-1])):
                     own = slice(begin[k], begin[k + 1])
                     pairs = set(code[own][pair[own]].tolist())
-                    overlap = max(len(pairs & n) / max(1, min(len(pairs), len(n))) for n in notices[family[k]])
+                    overlap = max(n.overlap(pairs) for n in notices[family[k]])
                     if overlap >= LEAST_OVERLAP:
                         found[int(k), int(family[k])] = float(p[k, family[k]]), overlap
-                whole = {k for k, _ in found}
                 words, pairs, of = code[~pair], code[pair], line[pair]
                 first_word, first_pair = np.searchsorted(line[~pair], of), np.searchsorted(of, of)
                 inside = []
-                for a, b in _candidates(pairs, of, [n for family in notices for n in family]):
+                for a, b in _candidates(pairs, of, [n.pairs for family in notices for n in family]):
                     k = int(of[a])
-                    if k in whole and begin[k + 1] - begin[k] < 2 * LONG_WORDS:
-                        continue
                     w = first_word[a] + a - first_pair[a]
                     own = np.concatenate((words[w : w + b - a + 1], pairs[a:b]))
                     q = model.probabilities(own, np.zeros(len(own), dtype=np.int64), 1)[0]
                     best = int(q.argmax())
                     if best < len(NOTICES):
-                        overlap = max(len(n.intersection(pairs[a:b].tolist())) / len(n) for n in notices[best])
+                        here = set(pairs[a:b].tolist())
+                        overlap = max((len(n.pairs & here) / len(n.pairs) for n in notices[best] if n.overlap(here)), default=0.0)
                         if overlap >= LEAST_INSIDE:
                             inside.append((overlap, float(q[best]), a, b, k, best))
                 taken = {}

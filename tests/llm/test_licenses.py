@@ -35,3 +35,21 @@ def test_notices_inside_long_lines(spark):
     df = spark.createDataFrame([(i, t, None, "x") for i, (t, _) in enumerate(rows)], SCHEMA)
     got = {(r.doc_id, r.paragraph, r.family) for r in find_licences(df, fit_licences(df)).collect()}
     assert got == {(i, 0, f) for i, (_, families) in enumerate(rows) for f in families}
+
+
+def test_no_family_but_the_one_named_and_every_one_of_a_line(spark):
+    rows = [
+        ("Released under the Proprietary License.", set()),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", {"lgpl"}),
+        ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", {"cc-by-nd"}),
+        ("This work is licensed under a Creative Commons Attribution-Something 4.0 International License.", set()),
+        ("SPDX-License-Identifier: GPL-2.0-only", {"gpl"}),
+        ("SPDX-License-Identifier: Zlib", set()),
+        ("Released under the ISC License.", {"isc"}),
+        ("Released under the MIT License. Licensed under the Apache License, Version 2.0.", {"mit", "apache"}),
+        ("Released under the MIT License. Licensed under CC BY 4.0.", {"mit", "cc-by"}),
+        ("Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0. Released under the ISC License.", {"cc-by", "cc-by-sa", "isc"}),
+    ]
+    df = spark.createDataFrame([(i, t, None, "x") for i, (t, _) in enumerate(rows)], SCHEMA)
+    got = {(r.doc_id, r.family) for r in find_licences(df, fit_licences(df.where("false"))).collect()}
+    assert got == {(i, f) for i, (_, families) in enumerate(rows) for f in families}
