@@ -29,6 +29,7 @@ from fundlake.sources.tables import EXTRACT_KEYS, EXTRACT_TABLES, FEED_TABLES, r
 from fundlake.streaming import changes as CH
 from fundlake.streaming import ingest as IN
 from fundlake.streaming.accounts import PARTS, LiveAccounts
+from fundlake.streaming.loads import FileLoads
 
 
 def _model(name: str):
@@ -143,14 +144,41 @@ def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.source_freshness(_raw_tables(spark, source_dir), DEFAULT_RUN_TS)
 
 
+FEEDS = {"nav": "nav_data", "metadata": "fund_metadata", "market": "market_feed", "ratings": "ratings_feed"}
+
+
+def _load_feed(spark: SparkSession, source_dir: str, table: str, root: str, before: str | None = None) -> tuple[DataFrame, FileLoads]:
+    """Load a feed's file versions, or those that arrived before a time; returns all versions and the loads."""
+    landed = read_table(spark, source_dir, table)
+    present = landed.select("file_name", "file_modified_at").distinct()
+    rows = with_feed_lineage(landed, "file_row" if "file_row" in landed.columns else None)
+
+    def read(pending: DataFrame) -> DataFrame:
+        version = (F.col("source_file_name") == F.col("file_name")) & (F.col("file_last_modified_timestamp") == F.col("file_modified_at"))
+        return rows.join(pending, version, "left_semi")
+
+    loads = FileLoads(spark, f"{root}/{table}/raw", f"{root}/{table}/ledger")
+    loads.load(present.where(F.col("file_modified_at") < F.lit(before).cast("timestamp")) if before else present, read)
+    return present, loads
+
+
 def ingest_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Feed file versions present, loaded and pending, after loading the landed feed records."""
-    feeds = {"nav": "nav_data", "metadata": "fund_metadata", "market": "market_feed", "ratings": "ratings_feed"}
+    """Feed file versions present, loaded and pending, after a load of everything that has landed."""
+    root = work_dir(spark, "ingest_status")
+    parts = []
+    for feed, table in FEEDS.items():
+        present, loads = _load_feed(spark, source_dir, table, root)
+        parts.append(IN.ingest_status(feed, present, IN.read_raw(spark, loads.raw_dir)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def file_ledger(spark: SparkSession, source_dir: str, before: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Every feed file version that has landed, after one load of those that arrived before a time."""
+    root = work_dir(spark, "file_ledger")
     parts = []
-    for feed, table in feeds.items():
-        landing = read_table(spark, source_dir, table).select("file_name", "file_modified_at").distinct()
-        raw = with_feed_lineage(read_table(spark, source_dir, table), "file_row" if table in ("nav_data", "fund_metadata") else None)
-        parts.append(IN.ingest_status(feed, landing, raw))
+    for feed, table in FEEDS.items():
+        present, loads = _load_feed(spark, source_dir, table, root, before)
+        parts.append(loads.versions(present).select(F.lit(feed).alias("feed"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
 

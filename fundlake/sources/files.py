@@ -39,6 +39,12 @@ def list_files(spark: SparkSession, root: str, suffix: str = "") -> list[str]:
     return out
 
 
+def folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly under ``root``."""
+    fs, p = _fs(spark, root)
+    return [x.getPath().getName() for x in fs.listStatus(p) if x.isDirectory()] if fs.exists(p) else []
+
+
 def move_new(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename ``src`` to ``dst`` unless ``dst`` exists; never overwrites."""
     fs, s = _fs(spark, src)

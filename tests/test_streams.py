@@ -17,6 +17,7 @@ from fundlake.sources import feeds
 from fundlake.sources.tables import read_table
 from fundlake.streaming import changes as CH
 from fundlake.streaming import ingest as IN
+from fundlake.streaming.loads import FileLoads
 
 from tests.compare import rows_of_spark
 
@@ -135,11 +136,51 @@ def test_a_file_overwritten_in_place_loads_again_once(spark, monkeypatch):
         m.setattr(IN.files, "move_new", broken)
         with pytest.raises(OSError):
             load()
-    assert navs() == [1, 2, 4] and status() == (3, 2, 1)
+    assert navs() == [1, 2] and status() == (3, 1, 2)
     assert load() == 1 and navs() == [1, 2, 3, 4] and status() == (3, 3, 0)
     assert load() == 0 and navs() == [1, 2, 3, 4]
 
 
+def test_a_file_without_rows_loads_once_it_is_sent_again(spark):
+    d = fresh()
+    os.makedirs(f"{d}/landing/nav-data")
+    path, header = f"{d}/landing/nav-data/nav_2026-01-05.csv", "date,fund_code,fund_name,nav,change_percent,total_assets\n"
+
+    def load(text, at):
+        with open(path, "w") as f:
+            f.write(text)
+        os.utime(path, (at, at))
+        again = IN.load_csv_feed(spark, f"{d}/landing", "nav", f"{d}/raw", f"{d}/ck")
+        return again, IN.read_raw(spark, f"{d}/raw").count()
+
+    assert load(header, 1_770_000_000) == (0, 0)
+    assert load(header, 1_770_000_000) == (0, 0)
+    full = header + "2026-01-05,F1,One,5,0.1,10\n"
+    assert load(full, 1_770_000_100) == (1, 1)
+    assert load(full, 1_770_000_100) == (0, 1)
+    ledger = FileLoads(spark, f"{d}/raw", f"{d}/ck/ledger").ledger()
+    assert sorted(r.rows_loaded for r in ledger.collect()) == [0, 1]
+
+
+def test_ledger_shows_what_is_pending(spark, odd):
+    rows = jobs.file_ledger(spark, odd).collect()
+    cutoff = dt.datetime(2026, 1, 1)
+    assert {r.status for r in rows} == {"LOADED", "PENDING"}
+    assert all((r.status == "LOADED") == (r.file_modified_at < cutoff) == (r.loaded_at is not None) for r in rows)
+    assert all(r.rows_loaded == 0 for r in rows if r.status == "PENDING")
+    nav = read_table(spark, odd, "nav_data")
+    assert sum(r.rows_loaded for r in rows if r.feed == "nav") == nav.where(F.col("file_modified_at") < F.lit(cutoff).cast("timestamp")).count()
+    whole = jobs.file_ledger(spark, odd, "2100-01-01")
+    assert whole.where("status = 'PENDING'").count() == 0
+    assert {r.feed: r.n for r in whole.groupBy("feed").agg(F.sum("rows_loaded").alias("n")).collect()} == {
+        feed: read_table(spark, odd, table).count() for feed, table in jobs.FEEDS.items()
+    }
+    names = {}
+    for r in sorted(rows, key=lambda r: r.file_modified_at):
+        names.setdefault((r.feed, r.file_name), []).append(r.version_no)
+    assert all(v == list(range(1, len(v) + 1)) for v in names.values()) and any(len(v) > 1 for v in names.values())
+
+
 def test_metadata_csv_keeps_awkward_text(spark):
     d = fresh()
     # Made-up fund attributes with commas, quotes, line breaks and padding.
