@@ -21,7 +21,8 @@ from fundlake.operators import producers as P
 from fundlake.operators import quality as Q
 from fundlake.operators.keyed_load import KeyedTables
 from fundlake.operators.versions import current_rows as collapse_versions
-from fundlake.plans.models import FundModels
+from fundlake.plans.models import MODEL_LAYERS, FundModels
+from fundlake.plans.releases import Releases, publish_day
 from fundlake.session import work_dir
 from fundlake.sources import extract as X
 from fundlake.sources import files
@@ -470,6 +471,28 @@ def nightly_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_nightly_build(spark, source_dir, work_dir(spark, "nightly_build"))
 
 
+RELEASE_DAYS = ("2025-12-31", "2026-02-02")
+
+
+def publish_release(spark: SparkSession, source_dir: str, days: tuple[str, ...] = RELEASE_DAYS) -> DataFrame:
+    """Publish the star schema and reports as of each day; returns the rows of each release's tables."""
+    releases = Releases(spark, work_dir(spark, "releases"))
+    for day in days:
+        publish_day(spark, source_dir, releases, day)
+    names, current = releases.names()
+    counts = [
+        releases.read(f"analytics/{t}", day).agg(
+            F.lit(day).cast("date").alias("release_day"),
+            F.lit(t).alias("table_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.lit(day == current).alias("is_current"),
+        )
+        for day in names
+        for t in MODEL_LAYERS["analytics"]
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def rebalance_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     m = FundModels(spark, source_dir)
     return A.rebalance_activity(m.fct_transactions, m.dim_investors)

@@ -10,8 +10,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlake import DEFAULT_AS_OF, DEFAULT_RUN_TS
+from fundlake.functions import as_date
 from fundlake.operators import intermediate as I
 from fundlake.operators import reports as R
 from fundlake.operators import staging as S
@@ -40,6 +42,7 @@ class FundModels:
         as_of=DEFAULT_AS_OF,
         run_ts=DEFAULT_RUN_TS,
         current_tables: dict[str, DataFrame] | None = None,
+        arrived_by=None,
     ):
         self.spark = spark
         self.source_dir = source_dir
@@ -47,10 +50,16 @@ class FundModels:
         self.run_ts = run_ts
         # Current rows maintained elsewhere (for example by CurrentRowsStore), used instead of collapsing logs.
         self.current_tables = dict(current_tables or {})
+        # Only extracts and files that had arrived by the end of this day count, if given.
+        self.arrived_by = arrived_by
 
     # Landed inputs ---------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, name)
+        rows = read_table(self.spark, self.source_dir, name)
+        if self.arrived_by is None:
+            return rows
+        day = as_date(self.arrived_by)
+        return rows.where(F.col("extract_date") <= day if name in EXTRACT_KEYS else F.to_date("file_modified_at") <= day)
 
     def current(self, name: str) -> DataFrame:
         """Current rows of an extract table (latest ``updated_at`` per key), with load time."""

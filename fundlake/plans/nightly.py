@@ -2,7 +2,7 @@
 
 Each model is written once and later models read the written table instead
 of recomputing it, so a shared model such as the fund dimension is computed
-once per build.
+once per build. A build becomes the current release when all its tables are written.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fundlake import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from fundlake.operators import quality as Q
 from fundlake.plans.models import MODEL_LAYERS, FundModels
+from fundlake.plans.releases import Releases, write_models
 
 
 def run_nightly_build(
@@ -27,49 +28,48 @@ def run_nightly_build(
     register_tables: bool = True,
     current_tables: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Write the test outcomes and all models under ``warehouse_dir/<schema>/<model>``.
+    """Write the test outcomes and all models as a new release under ``warehouse_dir``.
+
+    ``Releases(spark, warehouse_dir).read("<schema>/<model>")`` reads a table of the current
+    release; a build that breaks off leaves the one before.
 
     Returns one log row per step: step number, schema, name, rows written,
     seconds and status. Failing source tests are recorded; they stop the build
-    only with ``stop_on_test_failure``. With ``register_tables`` each model is
-    also a catalog table ``<schema>.<model>`` over the written files.
+    only with ``stop_on_test_failure``. With ``register_tables`` the catalog tables
+    ``<schema>.<model>`` are then pointed at the new release, one after the other.
     ``current_tables`` gives current rows maintained by ``CurrentRowsStore``s,
     which spares the build the collapse of those extract logs.
     """
     from fundlake.plans.jobs import _landed
 
     log = []
-    base = warehouse_dir.rstrip("/")
+    releases = Releases(spark, warehouse_dir)
+    name = str(as_of)
+    folder = releases.new_folder(name)
     t0 = time.time()
-    tests_path = f"{base}/audit/quality_report"
-    Q.quality_report(_landed(spark, source_dir)).write.mode("overwrite").parquet(tests_path)
+    tests_path = f"{folder}/audit/quality_report"
+    Q.quality_report(_landed(spark, source_dir)).write.parquet(tests_path)
     tests = spark.read.parquet(tests_path)
     failed = tests.where(F.col("status") == "fail").count()
     log.append((0, "audit", "quality_report", tests.count(), time.time() - t0, "fail" if failed else "pass"))
     if failed and stop_on_test_failure:
         return spark.createDataFrame(log, _LOG_SCHEMA)
     models = FundModels(spark, source_dir, as_of, run_ts, current_tables)
-    step = 1
-    for schema, names in MODEL_LAYERS.items():
-        for name in names:
-            t = time.time()
-            path = f"{base}/{schema}/{name}"
-            # Rebalanced to the advisory partition size, so each table gets right-sized files.
-            getattr(models, name).hint("rebalance").write.mode("overwrite").parquet(path)
-            written = _register(spark, base, schema, name, path) if register_tables else spark.read.parquet(path)
-            # Later models read the written table (cached_property slot).
-            models.__dict__[name] = written
-            log.append((step, schema, name, written.count(), time.time() - t, "built"))
-            step += 1
+    for step, done in enumerate(write_models(models, folder), start=1):
+        log.append((step, *done, "built"))
+    releases.publish(name, folder)
+    if register_tables:
+        for schema, names in MODEL_LAYERS.items():
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+            for model in names:
+                _register(spark, schema, model, releases.path(f"{schema}/{model}", name))
     return spark.createDataFrame(log, _LOG_SCHEMA)
 
 
-def _register(spark: SparkSession, base: str, schema: str, name: str, path: str) -> DataFrame:
-    """Point the catalog table ``schema.name`` at the files just written (an external table)."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{base}/{schema}'")
+def _register(spark: SparkSession, schema: str, name: str, path: str) -> None:
+    """Point the catalog table ``schema.name`` at a release's files (an external table)."""
     spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
     spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
-    return spark.table(f"{schema}.{name}")
 
 
 _LOG_SCHEMA = "step int, schema_name string, model string, row_count bigint, seconds double, status string"
