@@ -10,20 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm.sampling import bounded_sample
+from fundlake.llm.sampling import sample_of_each
 from fundlake.llm.storage import read_documents
 from fundlake.llm.words import chunks
 
 UNDETERMINED = "und"
 GRAM = 4
 SLOTS = 1 << 20
-SAMPLE_DOCUMENTS = 20_000
+#: Documents to learn each language from.
+SAMPLE_DOCUMENTS = 5_000
 #: An n-gram belongs to a language if this share of its documents holds it.
 LEAST_SHARE = 0.01
 
@@ -62,29 +64,38 @@ def _slots(code: np.ndarray) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """``masks[slot]`` has bit ``i`` set if the filter of ``languages[i]`` has that slot."""
+    """``masks[i // 64][slot]`` has bit ``i % 64`` set if the filter of ``languages[i]`` has that slot."""
 
     languages: list[str]
     masks: np.ndarray
 
+    @classmethod
+    def empty(cls, languages: list[str]) -> LanguageFilters:
+        return cls(languages, np.zeros((-(-len(languages) // 64), SLOTS), dtype=np.uint64))
+
+    def add(self, i: int, code: np.ndarray) -> None:
+        """Put n-grams into the filter of ``languages[i]``."""
+        for slot in _slots(code):
+            self.masks[i // 64][slot] |= np.uint64(1 << i % 64)
+
+    @cached_property
     def chance(self) -> np.ndarray:
         """Share of unknown n-grams that each language's filter lets through."""
-        fill = [np.count_nonzero(self.masks & np.uint64(1 << i)) / SLOTS for i in range(len(self.languages))]
+        fill = [np.count_nonzero(self.masks[i // 64] & np.uint64(1 << i % 64)) / SLOTS for i in range(len(self.languages))]
         return np.array(fill) ** len(_HASHES)
 
     def shares(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Share of each text's n-grams that each language contains, corrected for chance hits."""
         code, text = _grams(data, offsets)
-        mask = None
-        for slot in _slots(code):
-            mask = self.masks[slot] if mask is None else mask & self.masks[slot]
+        slots = list(_slots(code))
         n = len(offsets) - 1
         total = np.maximum(np.bincount(text, minlength=n), 1)
-        chance = self.chance()
         out = np.empty((n, len(self.languages)))
-        for i in range(len(self.languages)):
-            hits = np.bincount(text[(mask >> np.uint64(i)) & np.uint64(1) != 0], minlength=n)
-            out[:, i] = np.clip((hits / total - chance[i]) / (1 - chance[i]), 0, 1)
+        for word, masks in enumerate(self.masks):
+            mask = np.bitwise_and.reduce([masks[slot] for slot in slots])
+            for i in range(64 * word, min(64 * word + 64, len(self.languages))):
+                hits = np.bincount(text[(mask >> np.uint64(i % 64)) & np.uint64(1) != 0], minlength=n)
+                out[:, i] = np.clip((hits / total - self.chance[i]) / (1 - self.chance[i]), 0, 1)
         return out
 
 
@@ -109,18 +120,17 @@ def _gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_language_filters(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageFilters:
-    """Filters for up to 64 languages from ``labelled (doc_id, text, lang)``.
+    """Filters for every language in ``labelled (doc_id, text, lang)``.
 
-    Learns from a sample of about ``sample`` documents. Rows without a language are ignored.
+    Learns each from about ``sample`` of its documents, or all if there are fewer, so that a
+    rare language is learned beside very common ones. Rows without a language are ignored.
     """
-    rows = bounded_sample(labelled.where("lang is not null and text is not null"), sample).select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy("lang").collect()}
-    languages = sorted(sizes)
-    if len(languages) > 64:
-        raise ValueError("a filter slot has bits for 64 languages")
-    masks = np.zeros(SLOTS, dtype=np.uint64)
-    least = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, LEAST_SHARE * n)]) if sizes else None
+    rows = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    rows = sample_of_each(rows, "lang", sample).select("text", "lang")
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    filters = LanguageFilters.empty(sorted(sizes))
     if sizes:
+        least = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, LEAST_SHARE * n)])
         common = (
             rows.mapInArrow(_gram_rows, "lang string, gram long, docs long")
             .groupBy("lang", "gram")
@@ -128,11 +138,9 @@ def fit_language_filters(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
             .where(F.col("docs") >= least[F.col("lang")])
             .toPandas()
         )
-        for i, language in enumerate(languages):
-            code = common.loc[common["lang"] == language, "gram"].to_numpy().astype(np.uint32)
-            for slot in _slots(code):
-                masks[slot] |= np.uint64(1 << i)
-    return LanguageFilters(languages, masks)
+        for language, own in common.groupby("lang"):
+            filters.add(filters.languages.index(language), own["gram"].to_numpy().astype(np.uint32))
+    return filters
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:

@@ -33,6 +33,8 @@ BATCH = 64
 
 _HALF = CHUNK // 2
 _STEPS = _HALF // STEP
+#: Half chunks whose responses are held at a time.
+BLOCK = (1 << 20) // _HALF
 
 
 @dataclass
@@ -67,9 +69,15 @@ class QualityModel:
         length = np.diff(offsets)
         halves = (length + STEP) // _HALF + 1  # at least one step of padding after each text
         first = np.concatenate(([0], np.cumsum(halves)))
-        padded = np.zeros(first[-1] * _HALF, dtype=np.uint8)
-        padded[np.arange(len(data)) + np.repeat(first[:-1] * _HALF - offsets[:-1], length)] = data
-        top = self.responses(padded, first[:-1] * _STEPS).reshape(-1, _STEPS, FILTERS).max(axis=1)
+        padded = np.zeros(first[-1] * _HALF + STEP, dtype=np.uint8)
+        for a, b, at in zip(offsets[:-1], offsets[1:], first[:-1] * _HALF):
+            padded[at : at + b - a] = data[a:b]
+        top = np.empty((first[-1], FILTERS), dtype=np.float32)
+        for i in range(0, len(top), BLOCK):  # so that memory does not grow with the text
+            j = min(i + BLOCK, len(top))
+            begin = first[(first > i) & (first <= j)] - i
+            block = self.responses(padded[i * _HALF : j * _HALF + STEP], begin * _STEPS)
+            top[i:j] = block[:-1].reshape(-1, _STEPS, FILTERS).max(axis=1)
         pair = np.maximum(top[:-1], top[1:])
         ends = np.zeros(len(top), dtype=bool)
         ends[first[1:] - 1] = True

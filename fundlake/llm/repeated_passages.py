@@ -233,9 +233,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``PASSAGE`` words (possibly the same one). Documents are ordered by ``doc_id``, so the
     first copy of a passage is never listed. A word is in a passage exactly if it lies in
     ``PASSAGE`` words in a row that occur earlier; passages that touch or overlap make one.
-    Null and short texts have none.
+    Null and short texts have none, and rows without an id are left out.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     places = written(docs.mapInArrow(_all_places, _PLACES), "places")
     order = ["code", "around", "doc_id", "start"]
     around = written(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlake.session import checkpoint_root
 
@@ -23,3 +24,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/fundlake/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each ``doc_id``, that with the longest text; rows without an id all stay."""
+    again = written(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("doc_id is not null and n > 1").select("doc_id"), "repeated-ids")
+    order = F.struct(F.length("text"), F.xxhash64(*docs.columns))
+    first = docs.join(again, "doc_id", "left_semi").groupBy("doc_id").agg(F.max_by(F.struct(*docs.columns), order).alias("row"))
+    return docs.join(again, "doc_id", "left_anti").select(*docs.columns).unionByName(first.select("row.*"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,11 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's authors split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The pattern overflows its stack on about a million white-space characters in a row.
+LONG_SPACE = 100_000
+# White space as the pattern knows it, which leaves out the separators 0x1C to 0x1F.
+_LONG_SPACE = re.compile(rf"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{{LONG_SPACE},}}")
+
 _COUNTS = "doc_id long, field string, section int, n_bytes long, n_tokens long"
 _loaded: dict[str, tuple[tiktoken.Encoding, np.ndarray]] = {}
 
@@ -39,6 +45,21 @@ def load_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), length
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Tokens of ``text``, however long its runs of white space are.
+
+    The pattern makes one piece of such a run, but for its last character if a word follows.
+    Long runs are cut out by the same rule and encoded as the piece that they are.
+    """
+    tokens, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        tokens += encoding.encode_ordinary(text[at : run.start()])
+        tokens += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return tokens + encoding.encode_ordinary(text[at:])
+
+
 def tokens_per_section(length: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Tokens that count for each section. ``length`` has the bytes of each token, ``edges`` the end of each section."""
     end = np.cumsum(length)
@@ -77,7 +98,7 @@ def section_tokens(docs: DataFrame, path: str, fields: tuple[str, ...] = ("text"
                 data = np.frombuffer(text.encode(), dtype=np.uint8)
                 edges = np.append(np.flatnonzero(data == 10) + 1, len(data))
                 lines = [t.count("\n") + 1 for _, t in own]
-                tokens = np.asarray(encoding.encode_ordinary(text), dtype=np.int64)
+                tokens = np.asarray(encode_text(encoding, text), dtype=np.int64)
                 parts.append(
                     (
                         np.full(len(edges), ids[row]),

@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -33,3 +34,28 @@ def test_unlabelled_texts_are_kept(spark):
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert {(r.doc_id, r.text, r.lang) for r in kept} == {(3, "some words", None), (4, "漢字", None)}
+
+
+def test_repeated_and_missing_ids_and_clashing_names(spark):
+    schema = "doc_id long, text string, lang string, source string, n_chars long, copies int, _copy string, kept int, row int"
+    text = {i: " ".join(f"w{i}x{j}" for j in range(80)) for i in range(8)}
+    rows = [(i, t, "en", "s", 1, 7, "x", 8, 9) for i, t in text.items()]
+    rows += [(3, text[3], "en", "s", 1, 7, "x", 8, 9)] * 2 + [(4, "short", "en", "s", 1, 7, "x", 8, 9)]
+    rows += [(None, f"{text[0]} more {i}", "en", "s", 1, 7, "x", 8, 9) for i in range(2)]
+    docs = spark.createDataFrame(rows, schema)
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        got = stage(spark, docs, "").collect()
+        assert all((r.copies, r._copy, r.kept, r.row) == (7, "x", 8, 9) for r in got), name
+        assert sorted(r.text for r in got if r.doc_id is None) == [f"{text[0]} more {i}" for i in range(2)], name
+        found = Counter((r.doc_id, r.text) for r in got if r.doc_id is not None)
+        if name == "source_mix":
+            assert set(found) <= set(text.items()) and max(found.values()) <= 2
+        else:
+            assert found == Counter(text.items()), name
+
+
+def test_a_text_in_an_unknown_script_gets_no_language(spark):
+    rows = [(i, "the other thing was there", "en") for i in range(9)] + [(9, "漢字", None), (10, "other thing", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert len(kept) == 11 and kept[9] is None and kept[10] == "en"

@@ -34,3 +34,13 @@ def test_without_labels_nothing_is_determined(spark):
     df = spark.createDataFrame([(1, "some text", None, 1)], SCHEMA)
     assert identify_languages(df, filters).first().lang_pred == "und"
     assert identify_languages(df.where("false"), filters).count() == 0
+
+
+def test_many_languages_and_a_rare_one(spark):
+    words = {f"l{i:03}": " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{a}{a}" for a in "bcdfghjk") for i in range(150)}
+    rows = [(i, text, lang, 0) for i, (lang, text) in enumerate(words.items())]
+    rows += [(1000 + i, words["l000"], "l000", 0) for i in range(3000)]
+    filters = fit_language_filters(spark.createDataFrame(rows, SCHEMA), sample=50)
+    assert filters.languages == sorted(words)
+    got = identify_languages(spark.createDataFrame(rows[:150], SCHEMA), filters).collect()
+    assert all(r.lang_pred == r.lang for r in got)

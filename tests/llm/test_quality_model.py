@@ -1,8 +1,11 @@
 import os
+import tracemalloc
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from fundlake.llm import quality_model
 from fundlake.llm.quality_model import CHUNK, FILTERS, STEP, QualityModel, fit_quality, quality_scores, score_quality
 
 SCHEMA = "doc_id long, text string, quality int, quality_score int"
@@ -18,7 +21,9 @@ def test_held_out_accuracy(spark):
     assert good[1] >= 0.97 and good[0] <= 0.2
 
 
-def test_scores_equal_a_plain_loop_over_chunks():
+@pytest.mark.parametrize("block", [1, 3, quality_model.BLOCK])
+def test_scores_equal_a_plain_loop_over_chunks(monkeypatch, block):
+    monkeypatch.setattr(quality_model, "BLOCK", block)
     model = QualityModel.new(3)
     texts = [b"", b"a", b"x" * 124, b"ab c" * 31 + b"d", b"some words " * 40, b"", b"z" * CHUNK * 5]
     offsets = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
@@ -40,3 +45,12 @@ def test_odd_rows(spark):
     scores = {r.doc_id: r.quality_score for r in score_quality(df, fit_quality(df)).collect()}
     assert scores == {1: 0.5, 2: 0.5, 3: 0.5}
     assert score_quality(df.where("false"), QualityModel.new()).count() == 0
+
+
+def test_memory_does_not_grow_with_many_times_the_text():
+    data = np.frombuffer(b"some words " * 2_000_000, dtype=np.uint8)
+    tracemalloc.start()
+    QualityModel.new().scores(data, np.array([0, len(data)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * len(data)

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from fundlake.llm.token_counts import RANKS_FILE, load_encoding, section_tokens, tokens_per_section
+from fundlake.llm.token_counts import LONG_SPACE, RANKS_FILE, encode_text, load_encoding, section_tokens, tokens_per_section
 
 SCHEMA = "doc_id long, text string, title string, field string, n_tokens int"
 
@@ -32,3 +32,12 @@ def test_counts_follow_the_bytes_and_add_up(spark):
         assert len(got[i]) == sum(t.count("\n") + 1 for t in whole)
     assert got[2] == {("title", 0): (6, 2), ("text", 0): (8, 2)}
     assert section_tokens(df.where("false"), path).count() == 0
+
+
+def test_long_white_space():
+    encoding, _ = load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    n = LONG_SPACE
+    for text in ("a" + " " * n + "b", " \n" * n, "a b\x1c" + "\t" * n + "b" + " " * n + "\x1dc", " " * n + "\n'll", "\u2003" * n + " é"):
+        assert encode_text(encoding, text) == encoding.encode_ordinary(text)
+    text = "some words" + " " * 1_200_000 + "more"
+    assert encoding.decode(encode_text(encoding, text)) == text
