@@ -20,6 +20,8 @@ WINDOW = 5
 ROUNDS = 50
 #: How often a rule is right on good texts, before any are seen.
 SELDOM_BROKEN = 0.98
+#: So many imagined good texts count beside the real ones, whatever their number.
+IMAGINED_TEXTS = 100
 
 #: Rule: measure, votes good if at most, votes bad if above. It abstains in between.
 RULES = {
@@ -128,8 +130,8 @@ def estimate_trust(voted: DataFrame) -> tuple[dict[str, tuple[float, float]], fl
 
     Works on the counts of the vote patterns, of which there are at most 3 to the power of
     the number of rules, whatever the number of documents. Rules are written so that good
-    texts seldom break them; the estimates for good texts start from that and lean on it, or
-    else a common kind of bad text that breaks few rules would pass for a kind of good text.
+    texts seldom break them; the estimates start from that, and ``IMAGINED_TEXTS`` hold them
+    there as long as few documents say otherwise.
     """
     patterns = written(voted.groupBy(*RULES).agg(F.count("*").cast("double").alias("docs")).coalesce(1), "vote-patterns")
     trust, share = {name: (SELDOM_BROKEN, 0.3) for name in RULES}, 0.8
@@ -143,8 +145,7 @@ def estimate_trust(voted: DataFrame) -> tuple[dict[str, tuple[float, float]], fl
                 sums.append(F.sum(F.when(F.col(name).isNotNull(), weight)).alias(f"{name}_{kind}"))
         s = patterns.withColumn("p", _posterior(trust, share)).agg(*sums).first()
         part = lambda name, kind, right, seen: ((s[f"{name}_{kind}_right"] or 0) + right * seen) / ((s[f"{name}_{kind}"] or 0) + seen)
-        lean = (s["docs"] or 0) + 10
-        new = {name: (part(name, "good", SELDOM_BROKEN, lean), part(name, "bad", 0.3, 10)) for name in RULES}
+        new = {name: (part(name, "good", SELDOM_BROKEN, IMAGINED_TEXTS), part(name, "bad", 0.3, 10)) for name in RULES}
         new_share = ((s["good"] or 0) + 8) / ((s["docs"] or 0) + 10)
         change = max([abs(new_share - share), *(abs(a - b) for name in RULES for a, b in zip(new[name], trust[name]))])
         trust, share = new, new_share

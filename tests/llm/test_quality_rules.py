@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from fundlake.llm.quality_rules import judge, judged_documents
+from fundlake.llm.quality_rules import RULES, estimate_trust, judge, judged_documents
 
 SCHEMA = "doc_id long, text string, n_words int, symbols string, kept int"
 
@@ -47,3 +47,17 @@ def test_no_python_in_the_plan(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     plan = judged_documents(spark, folder)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_recovers_how_often_each_rule_is_right(spark):
+    rng = random.Random(6)
+    planted = {name: (0.85 + 0.015 * i, 0.8 - 0.05 * i) for i, name in enumerate(RULES)}
+    rows = []
+    for _ in range(30000):
+        good = rng.random() < 0.7
+        right = [rng.random() < planted[name][not good] for name in RULES]
+        rows.append([None if rng.random() < 0.1 else int(r == good) for r in right])
+    trust, share = estimate_trust(spark.createDataFrame(rows, ", ".join(f"{name} int" for name in RULES)))
+    assert abs(share - 0.7) < 0.02
+    for name, (on_good, on_bad) in planted.items():
+        assert abs(trust[name][0] - on_good) < 0.02 and abs(trust[name][1] - on_bad) < 0.03, name
