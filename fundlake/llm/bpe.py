@@ -160,6 +160,11 @@ class Tokenizer:
         self.cache[text] = ids
         return ids
 
+    def forget_words(self) -> None:
+        """Free the memory of words encoded so far."""
+        self.cache.clear()
+        self.older.clear()
+
     def _word(self, word: str) -> Iterable[int]:
         data = word.encode()
         if len(word) > CACHED_CHARS:
@@ -277,6 +282,8 @@ def encode(docs: DataFrame, path: str, text: str = "text", to: str = "token_ids"
                     out = _with_column(batch.slice(first, row + 1 - first), column, to)
                     yield _with_column(out, pa.array(back, pa.string()), decoded) if decoded else out
                     flat, steps, first, back = array("i"), array("i", [0]), row + 1, []
+        # Spark uses the same Python workers for later work, which needs the memory.
+        tokenizer.forget_words()
 
     return docs.mapInArrow(run, schema)
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.llm.storage import read_documents, written
-from fundlake.llm.words import Words, _powers, chunks, find_words, mix, text_bytes
+from fundlake.llm.words import Words, chunks, find_words, mix, powers, text_bytes
 
 PASSAGE = 50
 SPREAD = 25
@@ -42,7 +42,7 @@ _PASSAGES = "doc_id long, start int, end int, n_words int, copy_of long"
 def _codes(code: np.ndarray, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
     """Hash of the words from each ``start`` up to its ``end``."""
     n = len(code)
-    power, inverse = _powers(1 << max(21, n.bit_length()))
+    power, inverse = powers(n + 1)
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(code * power[:n])))
     return mix((total[end] - total[start]) * inverse[start])
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
@@ -45,9 +45,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the odd hash base and of its inverse, modulo 2^64.
+
+    Only the table for a usual run of texts is kept: that of one very long text goes with it.
+    """
+    return _usual_powers() if n <= CHUNK_BYTES else _powers(n)
+
+
+@lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(CHUNK_BYTES)
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the odd hash base and of its inverse, modulo 2^64."""
     out = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
         p = np.full(n, base & _MASK, dtype=np.uint64)
@@ -114,8 +125,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     after[:-1] = inside[1:]
     after[cuts[cuts > 0] - 1] = False
     end = np.flatnonzero(inside & ~after) + 1
-    size = 1 << max(21, int(n).bit_length())
-    power, inverse = _powers(size)
+    power, inverse = powers(n)
     total = np.empty(n + 1, dtype=np.uint64)
     total[0] = 0
     np.cumsum(_BYTE_CODE[data] * power[:n], out=total[1:])

@@ -1,6 +1,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
@@ -76,3 +77,18 @@ def test_documents_give_the_same_tokens(spark, library):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     for row in encode(docs.select("text"), tokenizer_path()).where(F.col("text").isNotNull()).collect():
         assert row.token_ids == library.encode(row.text, add_special_tokens=False).ids
+
+
+def test_workers_keep_no_words_of_an_earlier_task(spark):
+    from fundlake.llm import bpe
+
+    docs = spark.createDataFrame([(i, f"some words and number{i}") for i in range(400)], "doc_id long, text string").repartition(4)
+    assert encode(docs, tokenizer_path()).where("size(token_ids) > 0").count() == 400
+
+    def kept(batches):
+        for batch in batches:
+            words = [len(t.cache) + len(t.older) for t in bpe._loaded.values()]
+            yield pa.RecordBatch.from_pydict({"tokenizers": [len(words)], "words": [sum(words)]})
+
+    found = spark.range(4, numPartitions=4).mapInArrow(kept, "tokenizers long, words long").agg(F.sum("tokenizers"), F.sum("words")).first()
+    assert found[0] > 0 and found[1] == 0
