@@ -120,12 +120,16 @@ def _short_lists(classes: DataFrame) -> DataFrame:
 
     ``common`` tells how typical a class is: the total length of its lists.
     """
-    posted = classes.select("doc_id", "n_shingles", F.posexplode("signature").alias("coordinate", "value"))
-    shared = posted.groupBy("coordinate", "value").agg(F.count("*").alias("length")).where("length > 1")
+    # There are very many postings, so a row holds two numbers only: coordinate and value make one list number.
+    posted = classes.select("doc_id", F.posexplode("signature").alias("coordinate", "value")).select(
+        "doc_id", F.expr("coordinate * 4294967296L + value").alias("list")
+    )
+    shared = posted.groupBy("list").agg(F.count("*").alias("length")).where("length > 1")
     per_class = (
-        posted.join(shared, ["coordinate", "value"])
-        .groupBy("doc_id", "n_shingles")
-        .agg(F.sort_array(F.collect_list(F.struct("length", "coordinate", "value"))).alias("lists"))
+        posted.join(shared, "list")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("length", "list"))).alias("lists"))
+        .join(classes.select("doc_id", "n_shingles"), "doc_id")
     )
     # Lists of the class alone are its shortest: they take up places, but lead nowhere.
     places = f"greatest(0, {COORDINATES - MATCHES + 1} - ({COORDINATES} - size(lists)))"
@@ -134,16 +138,16 @@ def _short_lists(classes: DataFrame) -> DataFrame:
         "n_shingles",
         F.expr("aggregate(lists, 0L, (s, x) -> s + x.length)").alias("common"),
         F.explode(F.expr(f"slice(lists, 1, {places})")).alias("x"),
-    ).select("doc_id", "n_shingles", "common", "x.coordinate", "x.value")
+    ).select("doc_id", "n_shingles", "common", "x.list")
 
 
 def _links_to_typical(postings: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Links between the members of each list and its most typical class."""
-    typical = postings.groupBy("coordinate", "value").agg(
+    typical = postings.groupBy("list").agg(
         F.max(F.struct("common", "doc_id", "n_shingles")).alias("t")
     )
     pairs = (
-        postings.join(typical, ["coordinate", "value"])
+        postings.join(typical, "list")
         .where(f"doc_id <> t.doc_id and {_size_fits('n_shingles', 't.n_shingles')}")
         .select(F.col("doc_id").alias("a"), F.col("t.doc_id").alias("b"))
         .distinct()
@@ -162,11 +166,11 @@ def _links_across(postings: DataFrame, groups: DataFrame, docs: DataFrame) -> Da
     """Links between different groups that still share a list."""
     grouped = postings.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = (
-        grouped.groupBy("coordinate", "value")
+        grouped.groupBy("list")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low < high")
     )
-    ids = postings.join(mixed, ["coordinate", "value"], "left_semi").select("doc_id").distinct()
+    ids = postings.join(mixed, "list", "left_semi").select("doc_id").distinct()
     sets = written(_sets_of(docs, ids), "mixed-sets")
     posted = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     lengths = posted.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1")

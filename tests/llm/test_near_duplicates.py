@@ -1,6 +1,6 @@
 import random
 
-from fundlake.llm.near_duplicates import near_duplicates
+from fundlake.llm.near_duplicates import _short_lists, near_duplicates
 
 SCHEMA = "doc_id long, text string, source string, a int, n_shingles int, component int"
 
@@ -60,3 +60,11 @@ def test_matches_brute_force_on_copies_chains_and_odd_rows(spark):
 
 def test_empty_table_gives_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_a_coordinate_and_its_value_make_one_list_number(spark):
+    low, high = -(2**31), 2**31 - 1
+    rows = [(1, 9, [-5] * 31 + [low, high] * 16 + [0]), (2, 8, [-5] * 31 + [high, low] * 16 + [-1])]
+    classes = spark.createDataFrame(rows, "doc_id long, n_shingles long, signature array<int>")
+    # 31 lists are shared, each of two classes; the 33 others are shorter and leave one place.
+    assert sorted(map(tuple, _short_lists(classes).collect())) == [(1, 9, 62, -5), (2, 8, 62, -5)]
