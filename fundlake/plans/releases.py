@@ -67,13 +67,22 @@ class Releases:
         return [r["folder"] for r in self._state()[1]["replaced"] if r["at"] < time.time() - days * 86_400]
 
 
-def write_models(models: FundModels, folder: str, schemas: tuple[str, ...] = tuple(MODEL_LAYERS)):
+# These large tables are read by one fact each and are no part of a published release.
+READ_ONCE = ("int_transaction_enriched", "int_account_daily_balances")
+
+
+def write_models(
+    models: FundModels, folder: str, schemas: tuple[str, ...] = tuple(MODEL_LAYERS), in_place: tuple[str, ...] = ()
+):
     """Write the models of some schemas in dependency order; yields schema, model, rows and seconds of each.
 
     Later models read the written tables, so a model that many share is computed once.
+    Models named ``in_place`` are not written, but computed within those that read them.
     """
     for schema in schemas:
         for name in MODEL_LAYERS[schema]:
+            if name in in_place:
+                continue
             began = time.time()
             getattr(models, name).write.parquet(f"{folder}/{schema}/{name}")
             written = models.spark.read.parquet(f"{folder}/{schema}/{name}")
@@ -85,6 +94,6 @@ def publish_day(spark: SparkSession, source_dir: str, releases: Releases, day: s
     """Build the star schema and reports from what had arrived by the end of ``day``, and publish them."""
     models = FundModels(spark, source_dir, day, f"{day} 02:00:00", arrived_by=day)
     folder = releases.new_folder(day)
-    for _ in write_models(models, folder, ("intermediate", "analytics")):
+    for _ in write_models(models, folder, ("intermediate", "analytics"), READ_ONCE):
         pass
     releases.publish(day, folder)

@@ -1,11 +1,12 @@
 """Releases that readers see whole."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fundlake.plans import jobs
 from fundlake.plans.models import MODEL_LAYERS
-from fundlake.plans.releases import Releases
+from fundlake.plans.releases import Releases, publish_day
 from fundlake.session import work_dir
 
 
@@ -47,3 +48,14 @@ def test_a_release_holds_what_had_arrived(spark, odd):
     model = jobs.FundModels(spark, odd, "2026-02-02", "2026-02-02 02:00:00", arrived_by="2026-02-02")
     late = model.raw("nav_data").where(F.col("file_modified_at") >= F.lit("2026-02-03").cast("timestamp")).count()
     assert late == 0 and counts["2026-02-02", "fct_daily_nav"] == model.fct_daily_nav.count()
+
+
+def test_tables_that_one_fact_reads_are_not_written_for_a_release(spark, odd):
+    releases = Releases(spark, work_dir(spark, "releases"))
+    publish_day(spark, odd, releases, "2026-02-02")
+    assert releases.read("intermediate/int_daily_fund_nav").count() > 0
+    assert releases.read("analytics/fct_transactions").count() > 0
+    assert releases.read("analytics/fct_account_balances").count() > 0
+    for name in ("int_transaction_enriched", "int_account_daily_balances"):
+        with pytest.raises(AnalysisException):
+            releases.read(f"intermediate/{name}")
