@@ -63,6 +63,26 @@ def test_moving_means_count_rows_and_missing_benchmark(spark):
     assert all(r.benchmark_name is None for r in out)
 
 
+def test_moving_means_are_exact_and_do_not_add_up_every_window(spark, capsys):
+    values = [D("0.0001") * (i * i * 7919 % 1_000_003) + D("90000000000000" if i == 3 else 1) for i in range(45)]
+    nav = spark.createDataFrame(
+        [(dt.date(2026, 1, 1) + dt.timedelta(i), "MF1", v, D("1"), 1.0) for i, v in enumerate(values)],
+        "nav_date date, fund_code string, nav decimal(18,4), change_percent decimal(6,2), total_assets_millions double",
+    )
+    funds = spark.sql(
+        "select 1L fund_id, 'MF1' fund_code, 'A' fund_name, 'Equity' fund_category, 'ETF' fund_type, "
+        "'SP500' benchmark_index, 1L manager_id, 'm' manager_name"
+    )
+    market = spark.sql("select date'2026-01-01' market_date, 'SP500' index_name, 5.00 change_percent")
+    out = I.int_daily_fund_nav(nav, funds, market, RUN).orderBy("nav_date")
+    for rows, name in ((7, "nav_7day_ma"), (30, "nav_30day_ma")):
+        last = [values[max(0, i - rows + 1) : i + 1] for i in range(len(values))]
+        assert [r[name] for r in out.collect()] == [float(round(sum(v) / len(v), 8)) for v in last]
+    out.explain()
+    plan = capsys.readouterr().out
+    assert "unboundedpreceding" in plan and "-29, currentrow" not in plan and "-6, currentrow" not in plan
+
+
 def test_performance_metrics_single_row(spark):
     nav = spark.createDataFrame(
         [(dt.date(2026, 1, 26), 1, "MF1", "A", "Equity", 1, "m", D("10"), D("1.50"), 5.0, 1.5)],
