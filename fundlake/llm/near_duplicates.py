@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.llm.components import connected_components
-from fundlake.llm.storage import read_documents, written
+from fundlake.llm.storage import read_documents, with_ids, written
 from fundlake.llm.words import chunks, find_words, mix, shingles
 
 SHINGLE_WORDS = 5
@@ -112,7 +112,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Shingle sets of the documents in ``ids (doc_id)``."""
-    return docs.join(ids, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<long>")
+    return with_ids(docs, ids).mapInArrow(_shingle_sets, "doc_id long, shingles array<long>")
 
 
 def _short_lists(classes: DataFrame) -> DataFrame:

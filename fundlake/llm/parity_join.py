@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.llm.components import connected_components
-from fundlake.llm.storage import read_documents, written
+from fundlake.llm.storage import read_documents, with_ids, written
 from fundlake.llm.words import chunks, find_words, mix, shingles
 
 SHINGLE_WORDS = 5
@@ -277,7 +277,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     classes = full.join(same.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
     classes = written(classes.select("doc_id", "member", "n_shingles", "skip", "sketch"), "set-classes")
     entries = written(_entries(written(_shared_parts(docs), "shared-parts"), classes), "part-entries")
-    sets = docs.join(entries.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<long>")
+    sets = with_ids(docs, entries.select("doc_id").distinct()).mapInArrow(_shingle_sets, "doc_id long, shingles array<long>")
     sets = written(sets, "shingle-sets")
     sketches = classes.select("doc_id", "sketch")
     near = written(_pairs_with_typical(entries, sketches), "likely-pairs")

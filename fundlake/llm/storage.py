@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fundlake.session import checkpoint_root
 
+FILTER_BITS = 1 << 26
+
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
@@ -32,3 +34,32 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     order = F.struct(F.length("text"), F.xxhash64(*docs.columns))
     first = docs.join(again, "doc_id", "left_semi").groupBy("doc_id").agg(F.max_by(F.struct(*docs.columns), order).alias("row"))
     return docs.join(again, "doc_id", "left_anti").select(*docs.columns).unionByName(first.select("row.*"))
+
+
+def _likely_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents in ``ids (doc_id)`` and few others, chosen where they are read.
+
+    A bitmap of hashed ids is broadcast. It takes 8 MB at most, however many ids there are;
+    the more there are, the more other documents stay.
+    """
+    place = F.expr(f"pmod(xxhash64(doc_id), {FILTER_BITS}L) + 1")
+    block, bit = F.bitmap_bucket_number(place).alias("block"), F.bitmap_bit_position(place).alias("bit")
+    marks = (
+        ids.select(block, bit).repartition("block").groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    )
+    byte = "int(conv(hex(substring(bits, int(bit div 8) + 1, 1)), 16, 10))"
+    return (
+        docs.select("*", block, bit)
+        .join(F.broadcast(marks), "block")
+        .where(f"getbit({byte}, int(bit % 8)) = 1")
+        .select(*docs.columns)
+    )
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents in ``ids (doc_id)``, which has each id once; both ids are of type long.
+
+    Texts are by far the largest column, so most of those not asked for are left out before the join shuffles them.
+    """
+    # Spark would move a semi join below the filter, and shuffle every text.
+    return _likely_in(docs, ids).join(ids, "doc_id")
